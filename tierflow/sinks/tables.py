@@ -37,6 +37,16 @@ def overwrite_table(df: DataFrame, path: str) -> int:
     return int(obs.get["rows"])
 
 
+def writer_tasks(spark: SparkSession) -> int:
+    """Tasks that write a partitioned table: ``spark.sql.shuffle.partitions``.
+
+    Sized by the operator for the data, like every shuffle.  The count is given to the
+    range partitioner explicitly because adaptive execution would otherwise merge a small
+    write into one task, which then creates every partition directory on its own.
+    """
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+
+
 def _clustered(df: DataFrame, partition_col: str, cluster_by: str | None) -> DataFrame:
     """Range-partition and sort so each partition value lands in few files, key-ordered.
 
@@ -44,7 +54,7 @@ def _clustered(df: DataFrame, partition_col: str, cluster_by: str | None) -> Dat
     several tasks rather than one, and files come out sorted by ``cluster_by``.
     """
     order = [partition_col] + ([cluster_by] if cluster_by else [])
-    return df.repartitionByRange(*order).sortWithinPartitions(*order)
+    return df.repartitionByRange(writer_tasks(df.sparkSession), *order).sortWithinPartitions(*order)
 
 
 def overwrite_partitioned(

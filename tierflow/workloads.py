@@ -54,6 +54,7 @@ from tierflow.specs import (
     LOCATION,
     MOBILITY,
     VACCINATIONS,
+    latest_name,
     wide_returned_columns,
     wide_schema,
 )
@@ -407,7 +408,8 @@ def streamed_epidemiology_upserts(spark: SparkSession, tables_dir: str) -> DataF
     write_raw(_feed(spark, tables_dir, EPIDEMIOLOGY), lake, EPIDEMIOLOGY)
     query = start_feed_upserts(
         spark,
-        FeedFolder(tables_dir).latest(EPIDEMIOLOGY),
+        tables_dir,
+        f"{latest_name(EPIDEMIOLOGY.name)}*.parquet",
         EPIDEMIOLOGY,
         lake.raw(EPIDEMIOLOGY.name),
         f"{lake.root}/_stream_checkpoint",
