@@ -15,14 +15,29 @@ from tierflow.sinks.tables import replace_partitions, replace_table
 from tierflow.sources.tables import table_scan
 
 
+# Most partition values a batch may touch before the touched set is found by a join
+# instead of a listed filter.  Dates are bounded by the calendar: ten thousand days is
+# over twenty-seven years of daily partitions.
+MAX_LISTED_PARTITIONS = 10_000
+
+
 def touched_partitions(target: DataFrame, batch: DataFrame, partition_col: str) -> DataFrame:
     """Target rows in the partitions the batch has rows for, the NULL partition included.
 
-    The batch's distinct partition values are broadcast; for a date column they are
-    bounded by the calendar, not by the data.  Spark turns the semi-join into dynamic
-    partition pruning, so untouched partitions are never read.
+    The batch's distinct partition values are listed (a bounded set: one value per day)
+    and become a static filter, so the scan prunes every untouched partition directory
+    before reading it.  Past :data:`MAX_LISTED_PARTITIONS` values the slice is found by a
+    broadcast semi-join on the partition values instead, which reads every partition.
     """
-    values = batch.select(F.col(partition_col).alias("__part")).distinct()
+    part = F.col(partition_col)
+    listed = [r[0] for r in batch.select(part).distinct().limit(MAX_LISTED_PARTITIONS + 1).collect()]
+    if len(listed) <= MAX_LISTED_PARTITIONS:
+        present = [v for v in listed if v is not None]
+        keep = part.isin(present) if present else F.lit(False)
+        if len(present) < len(listed):
+            keep = keep | part.isNull()
+        return target.where(keep)
+    values = batch.select(part.alias("__part")).distinct()
     return target.join(F.broadcast(values), target[partition_col].eqNullSafe(values["__part"]), "left_semi")
 
 
