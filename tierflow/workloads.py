@@ -178,6 +178,7 @@ def _stored_wide(spark: SparkSession, tables_dir: str, label: str) -> Lakehouse:
     log = RunLog(spark, lake.logs)
     bronze_full_load(spark, FeedFolder(tables_dir), lake, log)
     build_wide(spark, lake, log)
+    log.archive()
     return lake
 
 
@@ -247,7 +248,9 @@ def _tolerate_ambiguity(step, *args) -> bool:
 def raw_full_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the six full feeds into raw tables; one summary row per table read back."""
     lake = _lake(spark, "bronze-full")
-    bronze_full_load(spark, FeedFolder(tables_dir), lake, RunLog(spark, lake.logs))
+    log = RunLog(spark, lake.logs)
+    bronze_full_load(spark, FeedFolder(tables_dir), lake, log)
+    log.archive()
     return raw_table_report(spark, lake)
 
 
@@ -258,6 +261,7 @@ def _raw_after_daily_load(spark: SparkSession, tables_dir: str, label: str, runs
     bronze_full_load(spark, feeds, lake, log)
     for _ in range(runs):
         _tolerate_ambiguity(bronze_incremental_load, spark, feeds, lake, log)
+    log.archive()
     return lake
 
 
@@ -287,6 +291,7 @@ def _merged(spark: SparkSession, tables_dir: str, label: str, merges: int = 1, p
     _tolerate_ambiguity(bronze_incremental_load, spark, feeds, lake, log)
     for _ in range(merges):
         _tolerate_ambiguity(merge_buffer, spark, lake, log)
+    log.archive()
     return lake
 
 
