@@ -139,3 +139,25 @@ def test_upsert_with_unique_keys_is_a_dictionary_update(spark, target, batch):
     assert once.count() == len(expected)
     twice = merge_rows(once, s, ["key"], ASSIGNED)
     assert _sorted(tuple(r) for r in twice.collect()) == _sorted(tuple(r) for r in once.collect())
+
+
+def test_shuffled_merge_streams_the_target(spark):
+    t = spark.createDataFrame([("a", i, i) for i in range(50)] + [("b", 1, 1)], SCHEMA)
+    s = spark.createDataFrame([("a", 9, 9), ("c", 1, 1)], BATCH)
+    out = merge_rows(t, s, ["key"], ASSIGNED, broadcast_max_rows=0)
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert "FullOuter" not in plan and "LeftOuter" in plan and "LeftAnti" in plan
+    rows = [tuple(r) for r in out.collect()]
+    assert sorted(rows, key=repr) == sorted([("a", 9, i) for i in range(50)] + [("b", 1, 1), ("c", 1, None)], key=repr)
+
+
+def test_hot_key_write_spreads_over_tasks(spark, tmp_path):
+    import datetime as dt
+    import os
+
+    path = str(tmp_path / "hot")
+    day = dt.date(2021, 1, 1)
+    rows = [(day, "XQ", i) for i in range(3000)] + [(day, f"P{i}", i) for i in range(30)]
+    overwrite_partitioned(spark.createDataFrame(rows, "day date, key string, v bigint"), path, "day", "key")
+    files = [f for f in os.listdir(os.path.join(path, "day=2021-01-01")) if f.endswith(".parquet")]
+    assert len(files) > 1

@@ -24,7 +24,6 @@ from pyspark.sql import types as T
 from tierflow.functions.casts import conform
 from tierflow.operators.sizing import DEFAULT_BROADCAST_ROWS, has_at_most
 
-_FROM_TARGET = "__tierflow_target"
 _FROM_BATCH = "__tierflow_batch"
 
 
@@ -42,8 +41,9 @@ def _keys_present(keys: Sequence[str], alias: str | None = None) -> Column:
 def ambiguous_keys(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Key values that two or more batch rows carry and at least one target row matches.
 
-    Only the batch is aggregated; the target contributes its key columns to a semi-join,
-    so the check reads a small slice of a wide target.
+    Only the batch is aggregated; the target contributes its key columns, so the check
+    reads a narrow slice of a wide target.  The target streams through the semi-join,
+    which lets adaptive execution split a partition holding a hot key.
     """
     keys = list(keys)
     repeated = (
@@ -54,7 +54,7 @@ def ambiguous_keys(target: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
         .where(F.col("n") > 1)
         .drop("n")
     )
-    return repeated.join(target.select(*keys), keys, "left_semi")
+    return target.select(*keys).join(repeated, keys, "left_semi").distinct()
 
 
 def assert_unambiguous(target: DataFrame, batch: DataFrame, keys: Sequence[str], table: str = "table") -> None:
@@ -81,9 +81,12 @@ def merge_rows(
     type; other batch columns are ignored.  The caller checks ambiguity first
     (:func:`assert_unambiguous`).
 
-    When the batch is proven small it is broadcast: the target is read once, never
-    shuffled, and a key-only semi-join finds the batch rows to insert.  Otherwise both
-    sides meet in one full outer join.
+    The target streams through a left join with the batch, so each stored row comes out
+    once, updated or kept; batch rows whose key no stored row has are inserted.  When the
+    batch is proven small it is broadcast and the target is never shuffled.  Otherwise
+    both sides shuffle on the keys: the target stays the streamed side, where adaptive
+    execution can split a hot key's partition, and the target's keys are deduplicated
+    map-side before they meet the batch.
     """
     keys = list(keys)
     assigned = list(target.columns if assigned is None else assigned)
@@ -92,9 +95,7 @@ def merge_rows(
         raise ValueError(f"keys must be among the assigned columns: {missing_keys}")
     schema = T.StructType([target.schema[c] for c in assigned])
     src = conform(batch, schema)
-    if has_at_most(src, broadcast_max_rows):
-        return _merge_with_broadcast_batch(target, src, keys, assigned)
-    return _merge_with_full_join(target, src, keys, assigned)
+    return _merge(target, src, keys, assigned, small_batch=has_at_most(src, broadcast_max_rows))
 
 
 def _output(target: DataFrame, assigned: Sequence[str], from_t: str, from_s: str) -> list[Column]:
@@ -117,20 +118,16 @@ def _match(keys: Sequence[str]) -> Column:
     return cond
 
 
-def _merge_with_full_join(target: DataFrame, src: DataFrame, keys, assigned) -> DataFrame:
-    t = target.withColumn(_FROM_TARGET, F.lit(True)).alias("t")
-    s = src.withColumn(_FROM_BATCH, F.lit(True)).alias("s")
-    joined = t.join(s, _match(keys), "full")
-    return joined.select(*_output(target, assigned, "t", "s"))
+def _merge(target: DataFrame, src: DataFrame, keys, assigned, small_batch: bool) -> DataFrame:
+    marked = src.withColumn(_FROM_BATCH, F.lit(True))
+    s = (F.broadcast(marked) if small_batch else marked).alias("s")
+    kept_or_updated = target.alias("t").join(s, _match(keys), "left").select(*_output(target, assigned, "t", "s"))
 
-
-def _merge_with_broadcast_batch(target: DataFrame, src: DataFrame, keys, assigned) -> DataFrame:
-    s = F.broadcast(src.withColumn(_FROM_BATCH, F.lit(True))).alias("s")
-    t = target.alias("t")
-    kept_or_updated = t.join(s, _match(keys), "left").select(*_output(target, assigned, "t", "s"))
-
-    batch_keys = F.broadcast(src.select(*keys).where(_keys_present(keys)).distinct())
-    matched_keys = target.select(*keys).join(batch_keys, keys, "left_semi").distinct()
+    batch_keys = src.select(*keys).where(_keys_present(keys)).distinct()
+    if small_batch:
+        matched_keys = target.select(*keys).join(F.broadcast(batch_keys), keys, "left_semi").distinct()
+    else:
+        matched_keys = target.select(*keys).distinct()
     inserted = src.join(matched_keys, keys, "left_anti")
     inserted = inserted.select(
         *[

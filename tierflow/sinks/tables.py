@@ -51,10 +51,14 @@ def _clustered(df: DataFrame, partition_col: str, cluster_by: str | None) -> Dat
     """Range-partition and sort so each partition value lands in few files, key-ordered.
 
     Range partitioning samples the data to cut even ranges, so a large day spreads over
-    several tasks rather than one, and files come out sorted by ``cluster_by``.
+    several tasks rather than one, and files come out sorted by ``cluster_by``.  A hash of
+    the whole row is the last range key: it splits even a single hot ``(day, place)``
+    group across tasks, and being a function of the row it sends every row to the same
+    task again if a task is retried.
     """
     order = [partition_col] + ([cluster_by] if cluster_by else [])
-    return df.repartitionByRange(writer_tasks(df.sparkSession), *order).sortWithinPartitions(*order)
+    salt = F.xxhash64(*[F.col(c) for c in df.columns])
+    return df.repartitionByRange(writer_tasks(df.sparkSession), *order, salt).sortWithinPartitions(*order)
 
 
 def overwrite_partitioned(
