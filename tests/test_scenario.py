@@ -128,3 +128,12 @@ def test_run_log_lines(spark, landed, tmp_path):
     lines = [r.value for r in log_table(spark, lake.logs).collect()]
     assert any(line.endswith(" - tierflow - INFO - Number of records:3") for line in lines)
     assert all(len(line.split(" - ")) >= 4 for line in lines)
+
+
+def test_full_refresh_twice_gives_the_same_tables(spark, landed, tmp_path):
+    lake = Lakehouse(str(tmp_path / "lake"))
+    full_refresh(spark, landed, lake)
+    full_refresh(spark, landed, lake)
+    assert set(rows(read_wide(spark, lake))) == FULL_BUILD
+    assert len(rows(read_published(spark, lake))) == 3
+    assert read_raw(spark, lake, EPIDEMIOLOGY).count() == 6
