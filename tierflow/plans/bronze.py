@@ -119,7 +119,8 @@ def bronze_incremental_load(
 def raw_table_report(spark: SparkSession, lake: Lakehouse) -> DataFrame:
     """One row per raw table: row count, rows with a NULL key, and the first value's sum.
 
-    ``value_sum`` is a DOUBLE; integer columns are summed exactly and then converted.
+    ``value_sum`` is a DOUBLE; integer columns are summed exactly as DECIMAL(38,0), which
+    cannot overflow under ANSI mode, and then converted.
     """
     parts = []
     for spec in FACTS + PROFILES:
@@ -128,7 +129,10 @@ def raw_table_report(spark: SparkSession, lake: Lakehouse) -> DataFrame:
         for k in spec.keys:
             null_key = null_key | F.col(k).isNull()
         value = F.col(spec.first_value)
-        total = F.sum(value).cast("double") if isinstance(spec.type_of(spec.first_value), T.IntegralType) else F.sum(value)
+        if isinstance(spec.type_of(spec.first_value), T.IntegralType):
+            total = F.sum(value.cast("decimal(38,0)"))
+        else:
+            total = F.sum(value)
         parts.append(
             df.agg(
                 F.lit(spec.name).alias("table_name"),

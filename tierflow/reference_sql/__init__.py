@@ -183,7 +183,9 @@ def _report(state: dict[str, str]) -> str:
     parts = []
     for spec in FACTS + PROFILES:
         null_key = " OR ".join(f"{_q(k)} IS NULL" for k in spec.keys)
-        value = f"CAST(sum({_q(spec.first_value)}) AS DOUBLE)"
+        kind = dict(spec.values)[spec.first_value]
+        summed = f"CAST({_q(spec.first_value)} AS DECIMAL(38,0))" if kind == "bigint" else _q(spec.first_value)
+        value = f"CAST(sum({summed}) AS DOUBLE)"
         parts.append(
             f"SELECT '{spec.name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count, "
             f"CAST(count(*) FILTER (WHERE {null_key}) AS BIGINT) AS null_key_rows, {value} AS value_sum "
