@@ -12,7 +12,7 @@ import duckdb
 import pytest
 
 from tierflow import workloads
-from tierflow.reference_sql import oracle_queries
+from tierflow.reference_sql import expected_sql
 
 FAST = {
     "cast_date": workloads.cast_date,
@@ -55,7 +55,7 @@ def _duck(folder):
 def _check(spark, folder, name, job):
     df = job(spark, folder)
     got = collections.Counter(tuple(_norm(x) for x in r) for r in df.collect())
-    res = _duck(folder).execute(oracle_queries()[name])
+    res = _duck(folder).execute(expected_sql()[name])
     want = collections.Counter(tuple(_norm(x) for x in r) for r in res.fetchall())
     assert df.columns == [d[0] for d in res.description]
     assert got == want

@@ -1,4 +1,4 @@
-"""The upsert contract: rows are (key, listed, unlisted); only key and listed are assigned."""
+"""The upsert rules: rows are (key, listed, unlisted); only key and listed are assigned."""
 
 import pytest
 from hypothesis import HealthCheck, given, settings

@@ -2,9 +2,9 @@
 
 The SQL runs over the landed feeds registered as views under their names
 (``epidemiology``, ``epidemiology_latest``, ...).  Each constant below is named for what
-it computes; :func:`oracle_queries` maps job names to them.  The statements are built
+it computes; :func:`expected_sql` maps job names to them.  The statements are built
 from the same column lists as the library (:mod:`tierflow.specs`) but restate every rule
--- the date rule, join types, whole-row deduplication, the upsert contract and the order
+-- the date rule, join types, whole-row deduplication, the upsert rules and the order
 in which a failing run stops -- in plain SQL.
 """
 
@@ -380,6 +380,6 @@ _BY_JOB = {
 }
 
 
-def oracle_queries() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL over the feeds registered as views under their names."""
     return dict(_BY_JOB)
