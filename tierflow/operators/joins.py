@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tierflow.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from tierflow.specs import FACT_KEYS, LOCATION, wide_columns
@@ -23,9 +24,25 @@ def build_profile(demographics: DataFrame, health: DataFrame) -> DataFrame:
 
     A full outer join on ``location_key`` followed by whole-row deduplication, which also
     removes exact repeats of either input.  A place with two differing demographics rows
-    keeps two profile rows; NULL-keyed rows never pair and each stays on its own.
+    keeps two profile rows.  NULL-keyed rows never pair, so they bypass the join and are
+    added back unpaired: inside a full outer join they would all hash to one task, which
+    adaptive execution cannot split for that join type.
     """
-    return demographics.join(health, [LOCATION], "full").dropDuplicates()
+    keyed = F.col(LOCATION).isNotNull()
+    paired = demographics.where(keyed).join(health.where(keyed), [LOCATION], "full")
+    columns = paired.columns
+    unkeyed_demographics = demographics.where(~keyed)
+    unkeyed_health = health.where(~keyed)
+    for c in columns:
+        if c not in unkeyed_demographics.columns:
+            unkeyed_demographics = unkeyed_demographics.withColumn(c, F.lit(None).cast(paired.schema[c].dataType))
+        if c not in unkeyed_health.columns:
+            unkeyed_health = unkeyed_health.withColumn(c, F.lit(None).cast(paired.schema[c].dataType))
+    return (
+        paired.unionByName(unkeyed_demographics.select(*columns))
+        .unionByName(unkeyed_health.select(*columns))
+        .dropDuplicates()
+    )
 
 
 def attach_fact(df: DataFrame, fact: DataFrame, how: str) -> DataFrame:
