@@ -80,7 +80,10 @@ def _returned(df: DataFrame) -> DataFrame:
 
 
 def _lake(spark: SparkSession, label: str) -> Lakehouse:
-    return Lakehouse(new_work_root(spark, label))
+    """A fresh lakehouse with catalog names of its own, so results of two runs never clash."""
+    root = new_work_root(spark, label)
+    suffix = root.rsplit("-", 1)[-1]
+    return Lakehouse(root, table_name=f"tierflow_wide_{suffix}", log_table_name=f"tierflow_run_log_{suffix}")
 
 
 def _full_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
