@@ -7,6 +7,7 @@ prefix sums: one within each partition while it is tokenized, one over the parti
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,24 +16,27 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierflow.llm.segments import SegmentEncoder
+from tierflow.llm.segments import encoder, ids_16, ids_32, vocabulary_size, without_space
 from tierflow.llm.tables import settled, whole_text
 
 _ROWS_OUT = 2_000
 
 
 def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str, text_col: str) -> DataFrame:
-    """(id, part, start, n_ids, ids): a document's token ids and its place within its partition."""
+    """(id, part, start, n_ids, ids): a document's token ids and its place within its partition.
+
+    Fits tokenizers that drop white space.  Ids take two bytes each where the vocabulary allows.
+    """
     id_type = docs.schema[id_col].dataType.simpleString()
+    short = max(vocabulary_size(tokenizer_path), end_id + 1) <= 1 << 16
+    end = struct.pack("<H" if short else "<I", end_id)
 
     def encode(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start = TaskContext.get().partitionId(), 0
-        encoder = SegmentEncoder(tokenizer_path, lambda found: np.array(found.ids, width).tobytes())
-        width = "<u2" if max(encoder.vocabulary_size, end_id + 1) <= 1 << 16 else "<u4"
-        end = np.array([end_id], width).tobytes()
+        ids_of = encoder(tokenizer_path, without_space, ids_16 if short else ids_32)
         for rows in arrivals:
             ids = [[] for _ in range(rows.num_rows)]
-            for i, found in encoder.encode(rows.column(1).to_pylist()):
+            for i, found in ids_of.encode(rows.column(1).to_pylist()):
                 ids[i].append(b"".join(found))
             ids = [b"".join(found) + end for found in ids]
             lengths = np.array([len(x) // len(end) for x in ids], np.int64)

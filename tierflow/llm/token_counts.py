@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.llm.segments import SegmentEncoder
+from tierflow.llm.segments import encoder, length, with_space
 from tierflow.llm.tables import whole_text
 
 
@@ -22,10 +22,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def count(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = SegmentEncoder(tokenizer_path, len)
+        lengths_of = encoder(tokenizer_path, with_space, length)
         for rows in arrivals:
             totals = [0] * rows.num_rows
-            for i, lengths in encoder.encode(rows.column(2).to_pylist()):
+            for i, lengths in lengths_of.encode(rows.column(2).to_pylist()):
                 totals[i] += sum(lengths)
             yield pa.RecordBatch.from_arrays(
                 [rows.column(0), rows.column(1), pa.array(totals, pa.int64())], ["id", "n_bytes", "n_tokens"]
