@@ -7,12 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.llm import embeddings, packing, simhash, token_counts
-from tierflow.llm.tables import read
+from tierflow.llm import embeddings, fingerprints, packing, quality, simhash, token_counts, url_trust
+from tierflow.llm import personal_data as private
+from tierflow.llm.tables import read, whole_text
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
 TOKEN_LIMIT = 512
+URL_RULES = [
+    url_trust.Rule("block", "net", "/"),
+    url_trust.Rule("allow", "example.net", "/en/"),
+    url_trust.Rule("block", "example.com", "/de/"),
+    url_trust.Rule("allow", "org", "/fr/"),
+]
 
 
 def tokenizer_file(name: str) -> str:
@@ -53,3 +60,47 @@ def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many near-duplicates every embedding has, its group, and whether it stands for the group."""
     return embeddings.near_duplicates(read(spark, tables_dir, "embeddings"), min_cosine=0.98)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability that each document is good, from its text, source and language."""
+    return quality.quality(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each crawled page is allowed, by rule or by its host's standing among the links."""
+    return url_trust.judge_urls(read(spark, tables_dir, "pages"), URL_RULES)
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of its edited text, and how alike they and the next document's are.
+
+    In the edited text, the second half of the document is replaced by the start of the next one.
+    """
+    docs = read(spark, tables_dir, "documents").select("doc_id", whole_text().alias("text"))
+    paired = fingerprints.with_next(docs.withColumn("sketch", fingerprints.sketch(F.col("text"))), "doc_id", ["text", "sketch"])
+    n_chars = F.char_length("text")
+    half = F.floor(n_chars / 2).cast("int")
+    edited = F.concat(F.left("text", n_chars - half), F.left("next.text", half))
+    return (
+        paired.withColumn("edited", edited)
+        .withColumn("edited_sketch", fingerprints.sketch(F.col("edited")))
+        .select(
+            "doc_id",
+            n_chars.cast("long").alias("n_chars"),
+            F.sha2("edited", 256).alias("edited_sha256"),
+            fingerprints.written(F.col("sketch")).alias("fingerprint"),
+            fingerprints.written(F.col("edited_sketch")).alias("edited_fingerprint"),
+            fingerprints.likeness(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
+            fingerprints.likeness(F.col("sketch"), F.col("next.sketch")).alias("near_next"),
+        )
+    )
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where personal data stands in each document, in the usual notations and in others."""
+    found = private.find(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    counts = map(count, private.KINDS)
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
