@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.llm import embeddings, fingerprints, packing, quality, simhash, token_counts, url_trust
+from tierflow.llm import embeddings, fingerprints, packing, passages, quality, simhash, token_counts, url_trust
 from tierflow.llm import personal_data as private
 from tierflow.llm.tables import read, whole_text
 
@@ -104,3 +104,8 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     counts = map(count, private.KINDS)
     return found.select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that a document has in common with an earlier one."""
+    return passages.repeated_passages(read(spark, tables_dir, "documents"))
