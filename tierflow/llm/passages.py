@@ -19,12 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.llm.tables import settled, whole_text
+from tierflow.llm.tables import whole_text
 
 SHINGLE_WORDS = 5
 MIN_WORDS = 50
-#: Independent hash functions; a passage with four fifths of its shingles in common is missed by all with a chance of 0.2 ** 3.
-FUNCTIONS = 3
+#: Independent hash functions.  One finds every exact repeat; of near ones, with four fifths of
+#: the shingles in common, all miss a share of 0.2 ** FUNCTIONS at most.
+FUNCTIONS = 2
 #: Of two runs of equal length whose shingles have a Jaccard similarity of 0.8, this share is common.
 COMMON_SHARE = 8 / 9
 
@@ -124,10 +125,9 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str =
     Null, empty and short texts have no passages, and rows without an id are left out.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
-    windows = settled(_windows(texts, min_words))
-    shared = windows.groupBy("key").agg(F.min("id").alias("source_id"), F.max("id").alias("last_id")).where("source_id < last_id")
+    windows = _windows(texts, min_words)
     pairs = (
-        windows.join(shared.select("key", "source_id"), "key")
+        windows.join(windows.groupBy("key").agg(F.min("id").alias("source_id")), "key")
         .where("id > source_id")
         .groupBy("id", "source_id")
         .agg(F.min("start").alias("from"), F.max("end").alias("upto"))
@@ -191,7 +191,8 @@ def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "
     def cut(texts: pd.Series, ranges: pd.Series) -> pd.Series:
         return pd.Series([text if r is None else without_words(text, [(x["start"], x["end"]) for x in r]) for text, r in zip(texts, ranges)], dtype=object)
 
+    cut_once = cut.asNondeterministic()  # else the filter below would run it a second time
     found = repeated_passages(docs, min_words, id_col, text_col)
     ranges = found.groupBy(F.col(id_col).alias("__cut_id")).agg(F.collect_set(F.struct("start", "end")).alias("__ranges"))
-    left = docs.join(ranges, F.col(id_col) == F.col("__cut_id"), "left").withColumn(text_col, cut(F.col(text_col), F.col("__ranges")))
+    left = docs.join(ranges, F.col(id_col) == F.col("__cut_id"), "left").withColumn(text_col, cut_once(F.col(text_col), F.col("__ranges")))
     return left.where(F.col("__ranges").isNull() | (F.trim(text_col) != "")).select(*docs.columns)
