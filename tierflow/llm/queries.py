@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.llm import embeddings, fingerprints, packing, passages, quality, simhash, token_counts, url_trust
+from tierflow.llm import byte_pairs, embeddings, fingerprints, packing, passages, quality, simhash, token_counts, url_trust
 from tierflow.llm import personal_data as private
 from tierflow.llm.tables import read, whole_text
 
@@ -109,3 +109,16 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that a document has in common with an earlier one."""
     return passages.repeated_passages(read(spark, tables_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and checksum of every document's byte-pair tokens, and of the bytes they decode to."""
+    path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    ranks = byte_pairs.load_ranks(path)
+    ids = F.col("ids")
+    return byte_pairs.tokenize(read(spark, tables_dir, "documents").select("doc_id", "text"), path).select(
+        "doc_id",
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(byte_pairs.packed_ids(ids, ranks), 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decode(ids, ranks), 256).alias("decoded_sha256"),
+    )
