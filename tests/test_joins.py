@@ -34,8 +34,8 @@ def test_profile_join_same_when_shuffled(spark, how):
     profile = spark.createDataFrame(
         [("XQ", 10), ("AA", 20), ("AA", 21), (None, 30)], "location_key string, population bigint"
     )
-    broadcast = _bag(attach_profile(facts, profile, how, broadcast_max_rows=1000))
-    shuffled = _bag(attach_profile(facts, profile, how, broadcast_max_rows=0))
+    broadcast = _bag(attach_profile(facts, profile, how, broadcast_max_bytes=1000))
+    shuffled = _bag(attach_profile(facts, profile, how, broadcast_max_bytes=0))
     assert broadcast == shuffled
     assert broadcast[("AA", D, 1, 20)] == 1 and broadcast[("AA", D, 1, 21)] == 1
     assert sum(n for k, n in broadcast.items() if k[0] == "XQ") == 500

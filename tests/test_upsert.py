@@ -5,6 +5,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tierflow.operators import AmbiguousMatchError, distinct_rows, merge_rows
+from tierflow.operators.sizing import stored_within
 from tierflow.operators.upsert import assert_unambiguous
 from tierflow.plans.upserts import upsert_table
 from tierflow.sinks.tables import overwrite_partitioned, overwrite_table
@@ -36,7 +37,7 @@ def test_merge_cases(spark, name, target, batch, expected, broadcast_rows):
     t = spark.createDataFrame(target, SCHEMA)
     s = spark.createDataFrame(batch, BATCH)
     assert_unambiguous(t, s, ["key"])
-    out = merge_rows(t, s, ["key"], ASSIGNED, broadcast_max_rows=broadcast_rows)
+    out = merge_rows(t, s, ["key"], ASSIGNED, broadcast_max_bytes=broadcast_rows)
     assert out.columns == ["key", "listed", "unlisted"]
     assert _sorted(tuple(r) for r in out.collect()) == _sorted(expected)
 
@@ -144,7 +145,7 @@ def test_upsert_with_unique_keys_is_a_dictionary_update(spark, target, batch):
 def test_shuffled_merge_streams_the_target(spark):
     t = spark.createDataFrame([("a", i, i) for i in range(50)] + [("b", 1, 1)], SCHEMA)
     s = spark.createDataFrame([("a", 9, 9), ("c", 1, 1)], BATCH)
-    out = merge_rows(t, s, ["key"], ASSIGNED, broadcast_max_rows=0)
+    out = merge_rows(t, s, ["key"], ASSIGNED, broadcast_max_bytes=0)
     plan = out._jdf.queryExecution().optimizedPlan().toString()
     assert "FullOuter" not in plan and "LeftOuter" in plan and "LeftAnti" in plan
     rows = [tuple(r) for r in out.collect()]
@@ -161,3 +162,41 @@ def test_hot_key_write_spreads_over_tasks(spark, tmp_path):
     overwrite_partitioned(spark.createDataFrame(rows, "day date, key string, v bigint"), path, "day", "key")
     files = [f for f in os.listdir(os.path.join(path, "day=2021-01-01")) if f.endswith(".parquet")]
     assert len(files) > 1
+
+
+def test_columns_that_the_schema_does_not_declare_keep_their_values(spark, tmp_path):
+    declared = spark.createDataFrame([], "day date, key string, v bigint").schema
+    table = spark.sql("SELECT date'2021-01-01' day, 'a' key, 1L v, 'mine' note UNION ALL SELECT date'2021-01-02', 'b', 2L, 'too'")
+    batch = spark.sql("SELECT date'2021-01-01' day, 'a' key, 5L v UNION ALL SELECT date'2021-01-01', 'c', 6L")
+    expected = [("a", 5, "mine"), ("b", 2, "too"), ("c", 6, None)]
+    overwrite_partitioned(table, str(tmp_path / "fact"), "day", "key")
+    upsert_table(spark, str(tmp_path / "fact"), declared, batch, ["day", "key"], partition_col="day")
+    overwrite_table(table, str(tmp_path / "profile"))
+    upsert_table(spark, str(tmp_path / "profile"), declared, batch, ["day", "key"])
+    for name in ("fact", "profile"):
+        stored = spark.read.parquet(str(tmp_path / name)).select("key", "v", "note")
+        assert _sorted(tuple(r) for r in stored.collect()) == expected
+
+
+def test_a_failed_write_leaves_a_profile_table_as_it_was(spark, tmp_path):
+    path = str(tmp_path / "profile")
+    schema = "key string, since date"
+    overwrite_table(spark.sql("SELECT 'a' key, date'2021-01-01' since"), path)
+    declared = spark.createDataFrame([], schema).schema
+    setting = "spark.sql.parquet.datetimeRebaseModeInWrite"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "EXCEPTION")  # dates before 1582 then fail while they are written
+    try:
+        with pytest.raises(Exception, match="1582|INCONSISTENT_BEHAVIOR|rebase"):
+            upsert_table(spark, path, declared, spark.sql("SELECT 'b' key, date'1500-01-01' since"), ["key"])
+    finally:
+        spark.conf.set(setting, before)
+    assert [r.key for r in spark.read.parquet(path).collect()] == ["a"]
+
+
+def test_a_small_stored_batch_is_broadcast_and_a_large_one_is_not(spark, tmp_path):
+    path = str(tmp_path / "batch")
+    overwrite_table(spark.range(100).selectExpr("id AS key", "id AS v"), path)
+    batch = spark.read.parquet(path)
+    assert stored_within(batch.join(batch.withColumnRenamed("v", "w"), "key", "full"), 1 << 20)
+    assert not stored_within(batch, 10)

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from tierflow.operators.sizing import DEFAULT_BROADCAST_BYTES, broadcast_if_small
 from tierflow.specs import FACT_KEYS, LOCATION, wide_columns
 
 # How each fact feed joins onto the case counts when the wide table is built: hospital
@@ -60,25 +60,24 @@ def attach_profile(
     df: DataFrame,
     profile: DataFrame,
     how: str,
-    broadcast_max_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_max_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Attach the location profile on ``location_key``.
 
     ``how='inner'`` drops places without a profile (the full rebuild), ``how='left'``
     keeps them with NULL profile columns (the incremental batch).  The profile is
-    broadcast only after a bounded count proves it small; otherwise both sides shuffle on
+    broadcast only when the stored feeds behind it are small; otherwise both sides shuffle on
     ``location_key`` and adaptive execution splits a skewed place's partition.
     """
     _check_no_clash(df, profile, (LOCATION,))
-    profile, _ = broadcast_if_small(profile, broadcast_max_rows)
-    return df.join(profile, [LOCATION], how)
+    return df.join(broadcast_if_small(profile, broadcast_max_bytes), [LOCATION], how)
 
 
 def denormalize(
     facts: Mapping[str, DataFrame],
     profile: DataFrame,
     profile_join: str,
-    broadcast_max_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_max_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """The wide table: case counts with hospital load, mobility, vaccinations and profile.
 
@@ -89,7 +88,7 @@ def denormalize(
     wide = facts["epidemiology"]
     for name, how in FACT_JOINS:
         wide = attach_fact(wide, facts[name], how)
-    wide = attach_profile(wide, profile, profile_join, broadcast_max_rows)
+    wide = attach_profile(wide, profile, profile_join, broadcast_max_bytes)
     return wide.select(*_wide_order(wide))
 
 

@@ -5,29 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Default ceiling on the rows of a side that may be broadcast.  A profile row is about 300
-# bytes in memory, so this keeps a broadcast near 150 MB; past it the join shuffles and
-# adaptive execution splits skewed partitions instead.
-DEFAULT_BROADCAST_ROWS = 500_000
+# Ceiling on the stored bytes behind a side that may be broadcast.  Compressed feeds take
+# several times this in memory; past it the join shuffles and adaptive execution splits
+# skewed partitions instead.
+DEFAULT_BROADCAST_BYTES = 32 << 20
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows.
+def stored_within(df: DataFrame, max_bytes: int) -> bool:
+    """True when the tables that ``df`` is computed from hold no more than ``max_bytes`` together.
 
-    Runs a bounded job: the scan stops once ``max_rows + 1`` rows have been seen, so the
-    check costs little even when the answer is no.
+    Runs no job: the sizes are those of the files each scan would read.  Spark's own estimate
+    for the result of a join multiplies the sizes of its sides, which is far too much for keyed
+    tables.  Input of unknown size counts as large.
     """
-    if max_rows <= 0:
-        return False
-    return df.limit(max_rows + 1).count() <= max_rows
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (leaves.apply(i).computeStats().sizeInBytes() for i in range(leaves.size()))
+    return sum(sizes) <= max_bytes
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Mark ``df`` for broadcast when it is proven to have at most ``max_rows`` rows.
-
-    Returns the (possibly hinted) frame and whether the hint was applied.  Beyond the bound
-    the frame is returned unchanged and the join is left to a shuffle.
-    """
-    if has_at_most(df, max_rows):
-        return F.broadcast(df), True
-    return df, False
+def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when its input is proven small; else leave the join to a shuffle."""
+    return F.broadcast(df) if stored_within(df, max_bytes) else df

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierflow.functions.casts import conform
-from tierflow.operators.sizing import DEFAULT_BROADCAST_ROWS, has_at_most
+from tierflow.operators.sizing import DEFAULT_BROADCAST_BYTES, stored_within
 
 _FROM_BATCH = "__tierflow_batch"
 
@@ -72,7 +72,7 @@ def merge_rows(
     batch: DataFrame,
     keys: Sequence[str],
     assigned: Sequence[str] | None = None,
-    broadcast_max_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_max_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Rows of ``target`` after upserting ``batch`` on ``keys``; target's columns and types.
 
@@ -95,7 +95,7 @@ def merge_rows(
         raise ValueError(f"keys must be among the assigned columns: {missing_keys}")
     schema = T.StructType([target.schema[c] for c in assigned])
     src = conform(batch, schema)
-    return _merge(target, src, keys, assigned, small_batch=has_at_most(src, broadcast_max_rows))
+    return _merge(target, src, keys, assigned, small_batch=stored_within(src, broadcast_max_bytes))
 
 
 def _output(target: DataFrame, assigned: Sequence[str], from_t: str, from_s: str) -> list[Column]:

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from tierflow.functions.casts import conform
 from tierflow.operators.dedup import distinct_rows
 from tierflow.operators.joins import build_profile, denormalize
-from tierflow.operators.sizing import DEFAULT_BROADCAST_ROWS
+from tierflow.operators.sizing import DEFAULT_BROADCAST_BYTES
 from tierflow.plans.lakehouse import Lakehouse
 from tierflow.plans.upserts import upsert_table
 from tierflow.runlog import RunLog
@@ -52,7 +52,7 @@ def read_latest(spark: SparkSession, feeds: FeedFolder) -> dict[str, DataFrame]:
     return {name: read_feed(spark, feeds.latest(spec), spec, feeds.fmt) for name, spec in FEEDS.items()}
 
 
-def batch_buffer(latest: dict[str, DataFrame], broadcast_max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def batch_buffer(latest: dict[str, DataFrame], broadcast_max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """The staging buffer: the latest feeds joined with each other only.
 
     Stored history is not read.  Places without a profile are kept with NULL profile
@@ -60,7 +60,7 @@ def batch_buffer(latest: dict[str, DataFrame], broadcast_max_rows: int = DEFAULT
     """
     profile = build_profile(latest["demographics"], latest["health"])
     facts = {spec.name: latest[spec.name] for spec in FACTS}
-    return denormalize(facts, profile, "left", broadcast_max_rows)
+    return denormalize(facts, profile, "left", broadcast_max_bytes)
 
 
 def upsert_raw(
@@ -68,7 +68,7 @@ def upsert_raw(
     lake: Lakehouse,
     spec: FeedSpec,
     batch: DataFrame,
-    broadcast_max_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_max_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> int:
     """Apply one feed's batch to its raw table by key; returns rows rewritten.
 
@@ -87,7 +87,7 @@ def upsert_raw(
         partition_col=DATE if spec.is_fact else None,
         cluster_by=LOCATION if spec.is_fact else None,
         table=spec.name,
-        broadcast_max_rows=broadcast_max_rows,
+        broadcast_max_bytes=broadcast_max_bytes,
     )
 
 
@@ -96,7 +96,7 @@ def bronze_incremental_load(
     feeds: FeedFolder,
     lake: Lakehouse,
     log: RunLog,
-    broadcast_max_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_max_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> None:
     """Daily raw load: write the joined batch as the buffer, then upsert the six raw tables.
 
@@ -105,11 +105,11 @@ def bronze_incremental_load(
     table: tables before it keep their change, it and later ones are untouched.
     """
     latest = read_latest(spark, feeds)
-    rows = overwrite_table(batch_buffer(latest, broadcast_max_rows), lake.raw_buffer)
+    rows = overwrite_table(batch_buffer(latest, broadcast_max_bytes), lake.raw_buffer)
     log.record_count(rows, "raw buffer")
     for name in UPSERT_ORDER:
         try:
-            rows = upsert_raw(spark, lake, FEEDS[name], latest[name], broadcast_max_rows)
+            rows = upsert_raw(spark, lake, FEEDS[name], latest[name], broadcast_max_bytes)
         except Exception as err:
             log.error(f"upsert of {name} failed: {err}")
             raise

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierflow.operators.dedup import distinct_row_count
 from tierflow.operators.joins import build_profile, denormalize
-from tierflow.operators.sizing import DEFAULT_BROADCAST_ROWS
+from tierflow.operators.sizing import DEFAULT_BROADCAST_BYTES
 from tierflow.plans.bronze import read_raw
 from tierflow.plans.lakehouse import Lakehouse
 from tierflow.plans.upserts import upsert_table
@@ -21,15 +21,15 @@ def read_wide(spark: SparkSession, lake: Lakehouse) -> DataFrame:
     return table_scan(spark, lake.wide, wide_schema())
 
 
-def rebuild_wide(spark: SparkSession, lake: Lakehouse, broadcast_max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def rebuild_wide(spark: SparkSession, lake: Lakehouse, broadcast_max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """The wide table as the six raw tables define it; places without a profile drop out."""
     facts = {spec.name: read_raw(spark, lake, spec) for spec in FACTS}
     profile = build_profile(read_raw(spark, lake, DEMOGRAPHICS), read_raw(spark, lake, HEALTH))
-    return denormalize(facts, profile, "inner", broadcast_max_rows)
+    return denormalize(facts, profile, "inner", broadcast_max_bytes)
 
 
 def silver_full_build(
-    spark: SparkSession, lake: Lakehouse, log: RunLog, broadcast_max_rows: int = DEFAULT_BROADCAST_ROWS
+    spark: SparkSession, lake: Lakehouse, log: RunLog, broadcast_max_bytes: int = DEFAULT_BROADCAST_BYTES
 ) -> int:
     """Rebuild the wide table from the raw tables, stored by date and clustered by place.
 
@@ -37,14 +37,14 @@ def silver_full_build(
     partitions and sorts on ``(date, location_key)``, which clusters each date's rows by
     place in the same pass; the catalog name is then recreated over the files.
     """
-    rows = overwrite_partitioned(rebuild_wide(spark, lake, broadcast_max_rows), lake.wide, DATE, LOCATION)
+    rows = overwrite_partitioned(rebuild_wide(spark, lake, broadcast_max_bytes), lake.wide, DATE, LOCATION)
     register_table(spark, lake.table_name, lake.wide, wide_schema(), DATE)
     log.record_count(rows)
     return rows
 
 
 def silver_incremental_merge(
-    spark: SparkSession, lake: Lakehouse, log: RunLog, broadcast_max_rows: int = DEFAULT_BROADCAST_ROWS
+    spark: SparkSession, lake: Lakehouse, log: RunLog, broadcast_max_bytes: int = DEFAULT_BROADCAST_BYTES
 ) -> int:
     """Promote the raw buffer and merge it into the wide table on ``(date, location_key)``.
 
@@ -67,7 +67,7 @@ def silver_incremental_merge(
         partition_col=DATE,
         cluster_by=LOCATION,
         table="wide",
-        broadcast_max_rows=broadcast_max_rows,
+        broadcast_max_bytes=broadcast_max_bytes,
     )
     log.info(f"wide: {rows} rows rewritten by the merge")
     return rows

@@ -9,36 +9,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierflow.functions.casts import conform
-from tierflow.operators.sizing import DEFAULT_BROADCAST_ROWS
+from tierflow.operators.sizing import DEFAULT_BROADCAST_BYTES
 from tierflow.operators.upsert import assert_unambiguous, merge_rows
 from tierflow.sinks.tables import replace_partitions, replace_table
-from tierflow.sources.tables import table_scan
-
-
-# Most partition values a batch may touch before the touched set is found by a join
-# instead of a listed filter.  Dates are bounded by the calendar: ten thousand days is
-# over twenty-seven years of daily partitions.
-MAX_LISTED_PARTITIONS = 10_000
-
+from tierflow.sources.tables import table_scan, with_stored_columns
 
 def touched_partitions(target: DataFrame, batch: DataFrame, partition_col: str) -> DataFrame:
     """Target rows in the partitions the batch has rows for, the NULL partition included.
 
-    The batch's distinct partition values are listed (a bounded set: one value per day)
-    and become a static filter, so the scan prunes every untouched partition directory
-    before reading it.  Past :data:`MAX_LISTED_PARTITIONS` values the slice is found by a
-    broadcast semi-join on the partition values instead, which reads every partition.
+    The batch's distinct partition values are listed (one per day, so the calendar bounds
+    them) and become a static filter, so the scan prunes every untouched partition directory
+    before reading it.
     """
     part = F.col(partition_col)
-    listed = [r[0] for r in batch.select(part).distinct().limit(MAX_LISTED_PARTITIONS + 1).collect()]
-    if len(listed) <= MAX_LISTED_PARTITIONS:
-        present = [v for v in listed if v is not None]
-        keep = part.isin(present) if present else F.lit(False)
-        if len(present) < len(listed):
-            keep = keep | part.isNull()
-        return target.where(keep)
-    values = batch.select(part.alias("__part")).distinct()
-    return target.join(F.broadcast(values), target[partition_col].eqNullSafe(values["__part"]), "left_semi")
+    listed = [r[0] for r in batch.select(part).distinct().collect()]
+    present = [v for v in listed if v is not None]
+    keep = part.isin(present) if present else F.lit(False)
+    return target.where(keep | part.isNull() if len(present) < len(listed) else keep)
 
 
 def upsert_table(
@@ -52,7 +39,7 @@ def upsert_table(
     partition_col: str | None = None,
     cluster_by: str | None = None,
     table: str = "table",
-    broadcast_max_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_max_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> int:
     """Upsert ``batch`` into the stored table at ``path``; returns rows rewritten.
 
@@ -60,16 +47,18 @@ def upsert_table(
     read and rewritten (dynamic partition overwrite); an unpartitioned table is rewritten
     through a checkpoint.  A target row matched by two or more batch rows raises
     :class:`~tierflow.operators.upsert.AmbiguousMatchError` before anything is written.
+    Stored columns that ``schema`` does not declare keep their values, and are NULL in
+    inserted rows.
     """
     assigned = list(schema.fieldNames() if assigned is None else assigned)
     typed = conform(batch, T.StructType([schema[c] for c in assigned]))
-    target = table_scan(spark, path, schema)
+    target = table_scan(spark, path, with_stored_columns(spark, path, schema))
     if partition_col is not None:
         if partition_col not in keys:
             raise ValueError("a partitioned upsert needs the partition column among the keys")
         target = touched_partitions(target, typed, partition_col)
     assert_unambiguous(target, typed, keys, table)
-    merged = merge_rows(target, typed, keys, assigned, broadcast_max_rows)
+    merged = merge_rows(target, typed, keys, assigned, broadcast_max_bytes)
     if partition_col is not None:
         return replace_partitions(merged, path, partition_col, cluster_by)
     return replace_table(merged, path)

@@ -10,8 +10,8 @@ table being replaced:
   stages the output and swaps each partition directory at commit, so the job may read the
   very partitions it replaces; if it fails, the table is left as it was.
 * :func:`replace_table` replaces an unpartitioned table from rows that read it: the rows
-  are checkpointed to the cluster's shared checkpoint folder first, which cuts the lineage
-  to the old files, and only then is the table overwritten.
+  are written to the cluster's shared checkpoint folder first, and only then is the table
+  overwritten with what was written.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierflow.session import ensure_checkpoint_dir
-from tierflow.sources.tables import table_scan
+from tierflow.session import new_work_root
+from tierflow.sources.tables import table_scan, with_stored_columns
 
 
 def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
@@ -100,13 +100,14 @@ def replace_partitions(
 def replace_table(df: DataFrame, path: str) -> int:
     """Replace an unpartitioned table with rows that may be computed from that table.
 
-    The rows are materialised with a reliable ``checkpoint()`` in the shared checkpoint
-    folder; the overwrite then reads only the checkpoint, never the files it deletes.  A
-    failure while computing the rows leaves the table as it was.  Returns rows written.
+    The rows are first written as Parquet to a fresh folder under the shared checkpoint
+    folder, and only what was written whole is copied over the table.  A failure while
+    computing or writing the rows leaves the table as it was.  Returns rows written.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    staged = df.checkpoint(eager=True)
-    return overwrite_table(staged, path)
+    spark = df.sparkSession
+    staged = new_work_root(spark, "staged")
+    df.write.parquet(staged)
+    return overwrite_table(spark.read.schema(df.schema).parquet(staged), path)
 
 
 def promote_buffer(spark: SparkSession, source: str, target: str, schema: T.StructType) -> int:
@@ -148,4 +149,5 @@ def compact_and_cluster(
     ``(partition_col, cluster_by)``; the multiset of rows does not change.  The rewrite is
     staged by Spark and swapped in at commit, so a failed rewrite leaves the table whole.
     """
-    return replace_partitions(table_scan(spark, path, schema), path, partition_col, cluster_by)
+    rows = table_scan(spark, path, with_stored_columns(spark, path, schema))
+    return replace_partitions(rows, path, partition_col, cluster_by)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -15,3 +16,14 @@ def table_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     directories, and selecting fewer columns prunes the Parquet read.
     """
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def with_stored_columns(spark: SparkSession, path: str, schema: T.StructType) -> T.StructType:
+    """``schema`` and whatever other columns any file of the table at ``path`` holds."""
+    try:
+        stored = spark.read.option("mergeSchema", True).parquet(path).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # a table without files has no other columns
+            raise
+        return schema
+    return T.StructType([*schema.fields, *(f for f in stored.fields if f.name not in schema.fieldNames())])
