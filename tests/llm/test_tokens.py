@@ -72,8 +72,7 @@ def test_an_empty_table_gives_no_pieces(docs):
 def test_byte_pairs_equal_the_librarys_and_decode_to_the_text(docs):
     path = file("byte_bpe_multi_50k.tiktoken")
     ranks = byte_pairs.load_ranks(path)
-    pattern = byte_pairs.SPLIT.removeprefix("(?U)")
-    library = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT, mergeable_ranks=ranks, special_tokens={})
     encoded = byte_pairs.tokenize(docs.drop("ids"), path)
     packed = F.crc32(byte_pairs.packed_ids(F.col("ids"), ranks)).alias("crc")
     for row in encoded.select("doc_id", "ids", packed, F.sha2(byte_pairs.decode(F.col("ids"), ranks), 256).alias("decoded")).collect():

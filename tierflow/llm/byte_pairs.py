@@ -1,28 +1,29 @@
-"""Byte-level BPE encoding and decoding as column expressions.
+"""Byte-level BPE encoding and decoding.
 
-Bytes are handled as strings of the characters 0 to 255, one for each byte, because maps of
-strings can be given as literals.  The ranks are one literal: an array of small maps, in which
-a token is found by its checksum.
+Every distinct word is encoded once for a worker, by ranked merges over its bytes; a text's ids
+are those of its words.  Decoding concatenates the pieces that the ids stand for, in Spark
+expressions with a literal table of the pieces.
 """
 
 from __future__ import annotations
 
 import base64
 import json
-from collections.abc import Callable
-from zlib import crc32
+from collections.abc import Callable, Iterator
+from functools import cache
+from heapq import heapify, heappop, heappush
 
+import numpy as np
+import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierflow.llm.segments import LONG_SEGMENT, REMEMBERED, parts
 from tierflow.llm.tables import whole_text
 
 #: How texts are split before merging; each match is encoded by itself.
-SPLIT = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Words of a text among which repeated ones are encoded once.
-BLOCK_WORDS = 512
-_BUCKETS = 1 << 16
-_NONE = (1 << 31) - 1
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -31,72 +32,80 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def _literal(value: list, kind: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), kind)
-
-
-def _with(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use`` applied to ``value``, which is computed once."""
-    return F.transform(F.array(value), use)[0]
-
-
-def _rank_map(ranks: dict[bytes, int]) -> Column:
-    buckets: list[dict[str, int]] = [{} for _ in range(_BUCKETS)]
-    for token, rank in ranks.items():
-        name = token.decode("latin-1")
-        buckets[crc32(name.encode()) % _BUCKETS][name] = rank
-    return _literal(buckets, "array<map<string,int>>")
-
-
-def _merged(word: Column, rank: Callable[[Column], Column]) -> Column:
-    """Ids of one word: the adjacent pair of the lowest rank is joined, again and again."""
+def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Ids of one word: the adjacent pair of the lowest rank is joined, the first of equals, until none is a token.
+
+    Takes n log n steps for n bytes, so a long run without white space is no trouble.
+    """
+    if word in ranks:
+        return [ranks[word]]
+    size = len(word)
+    end = [*range(1, size + 1), size]  # where the part that starts here ends; 0 once it is joined to another
+    before = list(range(-1, size))  # where the part before this one starts
+    pairs = [(ranks[word[i : i + 2]], i, i + 2) for i in range(size - 1) if word[i : i + 2] in ranks]
+    heapify(pairs)
+    while pairs:
+        _, start, stop = heappop(pairs)
+        middle = end[start]
+        if not middle or middle == size or end[middle] != stop:
+            continue  # one of the two has been joined to another part since
+        end[start], end[middle], before[stop] = stop, 0, start
+        around = [(before[start], stop)] if start else []
+        if stop < size:
+            around.append((start, end[stop]))
+        for first, last in around:
+            if (rank := ranks.get(word[first:last])) is not None:
+                heappush(pairs, (rank, first, last))
+    ids, start = [], 0
+    while start < size:
+        ids.append(ranks[word[start : end[start]]])
+        start = end[start]
+    return ids
+
+
+class _Words(dict):
+    """Ids of words as bytes, found when first asked for; the first and shorter ones are remembered."""
+
+    def __init__(self, ranks_path: str):
+        self._ranks = load_ranks(ranks_path)
+
+    def __missing__(self, word: str) -> bytes:
+        ids = np.array(merge(word.encode(), self._ranks), np.int32).tobytes()
+        if len(self) < REMEMBERED and len(word) <= LONG_SEGMENT:
+            self[word] = ids
+        return ids
+
+
+@cache
+def _words(ranks_path: str) -> _Words:
+    """One memory for all tasks that a Python worker runs."""
+    return _Words(ranks_path)
 
-    def join_best(state: Column, _: Column) -> Column:
-        parts, pairs = state["parts"], state["pairs"]
-
-        def joined(at: Column) -> Column:
-            both = F.concat(F.get(parts, at - 1), F.get(parts, at))
-            before = F.when(at > 1, F.array(rank(F.concat(F.get(parts, at - 2), both)))).otherwise(F.array().cast("array<int>"))
-            after = rank(F.concat(both, F.get(parts, at + 1)))
-            size = F.size(parts)
-            return F.struct(
-                F.concat(F.slice(parts, F.lit(1), at - 1), F.array(both), F.slice(parts, at + 2, size)).alias("parts"),
-                F.concat(F.slice(pairs, F.lit(1), F.greatest(at - 2, F.lit(0))), before, F.array(after), F.slice(pairs, at + 2, size)).alias("pairs"),
-            )
-
-        best = F.array_min(pairs)
-        return F.when(best == _NONE, state).otherwise(_with(F.array_position(pairs, best).cast("int"), joined))
-
-    letters = F.transform(F.sequence(F.lit(1), F.char_length(word)), lambda i: F.substr(word, i, F.lit(1)))
-    pairs = lambda parts: F.transform(parts, lambda part, i: rank(F.concat(part, F.get(parts, i + 1))))
-    begin = _with(letters, lambda parts: F.struct(parts.alias("parts"), pairs(parts).alias("pairs")))
-    return F.aggregate(F.sequence(F.lit(2), F.char_length(word)), begin, join_best, lambda end: F.transform(end["parts"], rank))
 
+def tokenize(docs: DataFrame, ranks_path: str, text_col: str = "text") -> DataFrame:
+    """Adds ``ids`` (array of int) to ``docs``; a null or empty text has none.
 
-def encode(text: Column, ranks: dict[bytes, int]) -> Column:
-    """Token ids of ``text`` as an array; empty for a null or empty text."""
+    Every worker must see the file at ``ranks_path``.  Repeated rows are kept as they are.
+    """
 
-    def with_map(buckets: Column) -> Column:
-        def rank(token: Column) -> Column:
-            place = F.pmod(F.crc32(token.cast("binary")), F.lit(_BUCKETS)).cast("int")
-            return F.coalesce(F.try_element_at(F.get(buckets, place), token), F.lit(_NONE))
+    @F.arrow_udf("array<int>")
+    def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        words, split = _words(ranks_path), regex.compile(SPLIT).findall
+        for texts in batches:
+            ids = [b"".join(words[word] for part in parts(text.as_py()) for word in split(part)) for text in texts]
+            ends = np.cumsum([0, *(len(own) // 4 for own in ids)], dtype=np.int32)
+            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
-        def word_ids(word: Column) -> Column:
-            as_bytes = F.decode(F.encode(word, "UTF-8"), "ISO-8859-1")
-            whole = lambda w: _with(rank(w), lambda r: F.when(r < _NONE, F.array(r)).otherwise(_merged(w, rank)))
-            return _with(as_bytes, whole)
+    return docs.withColumn("ids", ids_of(whole_text(text_col)))
 
-        def block_ids(words: Column) -> Column:
-            known = _with(F.array_distinct(words), lambda distinct: F.map_from_arrays(distinct, F.transform(distinct, word_ids)))
-            return _with(known, lambda ids: F.flatten(F.transform(words, lambda word: F.element_at(ids, word))))
 
-        def blocks(words: Column) -> Column:
-            starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(BLOCK_WORDS))
-            return F.flatten(F.transform(starts, lambda start: block_ids(F.slice(words, start, F.lit(BLOCK_WORDS)))))
+def _literal(value: list, kind: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), kind)
 
-        return _with(F.regexp_extract_all(text, F.lit(SPLIT), F.lit(0)), blocks)
 
-    return F.when(F.coalesce(text, F.lit("")) == "", F.array().cast("array<int>")).otherwise(_with(_rank_map(ranks), with_map))
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` applied to ``value``, which is computed once."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _joined(ids: Column, pieces: list[bytes]) -> Column:
@@ -120,8 +129,3 @@ def _by_id(ranks: dict[bytes, int]) -> list[bytes]:
     for token, rank in ranks.items():
         pieces[rank] = token
     return pieces
-
-
-def tokenize(docs: DataFrame, ranks_path: str, text_col: str = "text") -> DataFrame:
-    """Adds ``ids`` (array of int) to ``docs``; a null text counts as empty."""
-    return docs.withColumn("ids", encode(whole_text(text_col), load_ranks(ranks_path)))
