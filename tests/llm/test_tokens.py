@@ -80,3 +80,9 @@ def test_byte_pairs_equal_the_librarys_and_decode_to_the_text(docs):
         assert row.ids == library.encode_ordinary(text)
         assert row.crc == zlib.crc32(np.array(row.ids, "<u4").tobytes())
         assert row.decoded == hashlib.sha256(text.encode()).hexdigest()
+
+
+def test_long_words_merge_as_short_ones_do():
+    ranks = byte_pairs.load_ranks(file("byte_bpe_multi_50k.tiktoken"))
+    for word in (b"x" * 299, b"antidisestablishmentarianism" * 10, "東京都".encode() * 20, b"ab"):
+        assert byte_pairs.merge_long(word, ranks) == byte_pairs.merge(word, ranks)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import json
+from array import array
 from collections.abc import Callable, Iterator
 from functools import cache
 from heapq import heapify, heappop, heappush
@@ -24,6 +25,9 @@ from tierflow.llm.tables import whole_text
 
 #: How texts are split before merging; each match is encoded by itself.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Bytes from which a word is merged with a heap instead of a list.
+LONG_WORD = 300
+_NONE = 1 << 31
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -33,12 +37,26 @@ def load_ranks(path: str) -> dict[bytes, int]:
 
 
 def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Ids of one word: the adjacent pair of the lowest rank is joined, the first of equals, until none is a token.
-
-    Takes n log n steps for n bytes, so a long run without white space is no trouble.
-    """
+    """Ids of one word: the adjacent pair of the lowest rank is joined, the first of equals, until none is a token."""
     if word in ranks:
         return [ranks[word]]
+    if len(word) > LONG_WORD:
+        return merge_long(word, ranks)
+    parts = [word[i : i + 1] for i in range(len(word))]
+    pairs = [ranks.get(word[i : i + 2], _NONE) for i in range(len(word) - 1)]
+    while pairs and (best := min(pairs)) < _NONE:
+        at = pairs.index(best)
+        parts[at] += parts.pop(at + 1)
+        del pairs[at]
+        if at:
+            pairs[at - 1] = ranks.get(parts[at - 1] + parts[at], _NONE)
+        if at < len(pairs):
+            pairs[at] = ranks.get(parts[at] + parts[at + 1], _NONE)
+    return [ranks[part] for part in parts]
+
+
+def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """What :func:`merge` returns, in n log n steps for n bytes, as a long run without white space needs."""
     size = len(word)
     end = [*range(1, size + 1), size]  # where the part that starts here ends; 0 once it is joined to another
     before = list(range(-1, size))  # where the part before this one starts
@@ -70,7 +88,7 @@ class _Words(dict):
         self._ranks = load_ranks(ranks_path)
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(merge(word.encode(), self._ranks), np.int32).tobytes()
+        ids = array("i", merge(word.encode(), self._ranks)).tobytes()
         if len(self) < REMEMBERED and len(word) <= LONG_SEGMENT:
             self[word] = ids
         return ids
