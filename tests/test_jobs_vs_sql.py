@@ -28,6 +28,8 @@ FAST = {
     "filter_previous_day": workloads.wide_previous_day,
     "filter_recent_days": workloads.wide_recent_days,
     "project_by_header": workloads.vaccinations_from_batch,
+    "weekly_situation": workloads.weekly_situation,
+    "mobility_case_lag": workloads.mobility_case_lag,
 }
 STORED = {
     "upsert_epidemiology": workloads.upsert_epidemiology,
@@ -77,3 +79,17 @@ def test_preview_is_a_sub_multiset(spark, smallest):
     preview = collections.Counter(tuple(r) for r in workloads.wide_preview(spark, smallest).collect())
     assert sum(preview.values()) == min(5, sum(wide.values()))
     assert not preview - wide
+
+
+def test_the_catalog_name_shows_what_each_run_left(spark, smallest):
+    readings = collections.defaultdict(dict)
+    for row in workloads.named_table_readings(spark, smallest).collect():
+        readings[row.reading][row.date] = (row.row_count, row.places, row.confirmed_sum)
+    con = _duck(smallest)
+    for reading, job in (("full", "denormalize_full"), ("daily", "silver_incremental_merge"), ("compacted", "silver_incremental_merge")):
+        by_day = con.execute(
+            "SELECT date, count(*), count(DISTINCT location_key), CAST(sum(new_confirmed) AS BIGINT) "
+            f"FROM ({expected_sql()[job]}) GROUP BY date"
+        )
+        assert readings[reading] == {day: tuple(rest) for day, *rest in by_day.fetchall()}
+    assert readings["full"] != readings["daily"]

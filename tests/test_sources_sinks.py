@@ -14,9 +14,9 @@ from tierflow.sinks import (
     overwrite_serving,
     overwrite_table,
     promote_buffer,
+    refresh_registered,
     register_table,
     replace_partitions,
-    replace_table,
 )
 from tierflow.sinks.serving import read_serving
 from tierflow.sources import log_table, read_csv_feed, table_scan
@@ -92,11 +92,11 @@ def test_replace_partitions_keeps_others(spark, tmp_path):
     assert sorted(r.v for r in table_scan(spark, path, schema).collect()) == [1, 20]
 
 
-def test_replace_table_reading_itself(spark, tmp_path):
+def test_overwrite_may_read_the_table_it_replaces(spark, tmp_path):
     path = str(tmp_path / "t")
     schema = spark.createDataFrame([], "x bigint").schema
     overwrite_table(spark.createDataFrame([(1,), (2,)], "x bigint"), path)
-    replace_table(table_scan(spark, path, schema).withColumn("x", F.col("x") + 1), path)
+    overwrite_table(table_scan(spark, path, schema).withColumn("x", F.col("x") + 1), path)
     assert sorted(r.x for r in table_scan(spark, path, schema).collect()) == [2, 3]
 
 
@@ -190,3 +190,35 @@ def test_previous_day_prunes_partitions(spark, tmp_path):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "2021-01-02" in plan
     assert [r.v for r in df.collect()] == [2]
+
+
+def test_the_number_of_files_follows_the_data(spark, tmp_path):
+    small, large = str(tmp_path / "small"), str(tmp_path / "large")
+    settings = {"spark.sql.shuffle.partitions": "200", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}
+    before = {key: spark.conf.get(key) for key in settings}
+    day = ["date'2021-01-01' AS date", "'XQ' AS k", "sha2(string(id), 512) AS v"]  # one place has every row
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        overwrite_partitioned(spark.range(5000).selectExpr(*day), small, "date", "k")
+        overwrite_partitioned(spark.range(60000).selectExpr(*day), large, "date", "k")
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    files = [len([f for f in os.listdir(f"{path}/date=2021-01-01") if f.endswith(".parquet")]) for path in (small, large)]
+    assert files[0] <= 2 < files[1] < 50
+
+
+def test_a_registered_name_shows_new_and_rewritten_dates(spark, tmp_path):
+    path, ddl = str(tmp_path / "named"), "k string, date date, v bigint"
+    schema = spark.createDataFrame([], ddl).schema
+    days = [dt.date(2021, 1, 1), dt.date(2021, 1, 2)]
+    overwrite_partitioned(spark.createDataFrame([("a", days[0], 1)], ddl), path, "date", "k")
+    register_table(spark, "tierflow_test_named", path, schema, "date")
+    assert spark.table("tierflow_test_named").count() == 1
+    replace_partitions(spark.createDataFrame([("a", days[0], 2), ("b", days[1], 3)], ddl), path, "date", "k")
+    refresh_registered(spark, "tierflow_test_named")
+    assert sorted(r.v for r in spark.table("tierflow_test_named").collect()) == [2, 3]
+    compact_and_cluster(spark, path, schema, "date", "k", "tierflow_test_named")
+    assert sorted(r.v for r in spark.table("tierflow_test_named").collect()) == [2, 3]
+    spark.sql("DROP TABLE tierflow_test_named")

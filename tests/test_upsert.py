@@ -152,18 +152,6 @@ def test_shuffled_merge_streams_the_target(spark):
     assert sorted(rows, key=repr) == sorted([("a", 9, i) for i in range(50)] + [("b", 1, 1), ("c", 1, None)], key=repr)
 
 
-def test_hot_key_write_spreads_over_tasks(spark, tmp_path):
-    import datetime as dt
-    import os
-
-    path = str(tmp_path / "hot")
-    day = dt.date(2021, 1, 1)
-    rows = [(day, "XQ", i) for i in range(3000)] + [(day, f"P{i}", i) for i in range(30)]
-    overwrite_partitioned(spark.createDataFrame(rows, "day date, key string, v bigint"), path, "day", "key")
-    files = [f for f in os.listdir(os.path.join(path, "day=2021-01-01")) if f.endswith(".parquet")]
-    assert len(files) > 1
-
-
 def test_columns_that_the_schema_does_not_declare_keep_their_values(spark, tmp_path):
     declared = spark.createDataFrame([], "day date, key string, v bigint").schema
     table = spark.sql("SELECT date'2021-01-01' day, 'a' key, 1L v, 'mine' note UNION ALL SELECT date'2021-01-02', 'b', 2L, 'too'")
@@ -178,10 +166,11 @@ def test_columns_that_the_schema_does_not_declare_keep_their_values(spark, tmp_p
         assert _sorted(tuple(r) for r in stored.collect()) == expected
 
 
-def test_a_failed_write_leaves_a_profile_table_as_it_was(spark, tmp_path):
-    path = str(tmp_path / "profile")
+def test_a_failed_write_leaves_whole_tables_as_they_were(spark, tmp_path):
+    path, wide = str(tmp_path / "profile"), str(tmp_path / "wide")
     schema = "key string, since date"
     overwrite_table(spark.sql("SELECT 'a' key, date'2021-01-01' since"), path)
+    overwrite_partitioned(spark.sql("SELECT 'a' key, date'2021-01-01' since"), wide, "key")
     declared = spark.createDataFrame([], schema).schema
     setting = "spark.sql.parquet.datetimeRebaseModeInWrite"
     before = spark.conf.get(setting)
@@ -189,9 +178,13 @@ def test_a_failed_write_leaves_a_profile_table_as_it_was(spark, tmp_path):
     try:
         with pytest.raises(Exception, match="1582|INCONSISTENT_BEHAVIOR|rebase"):
             upsert_table(spark, path, declared, spark.sql("SELECT 'b' key, date'1500-01-01' since"), ["key"])
+        with pytest.raises(Exception, match="1582|INCONSISTENT_BEHAVIOR|rebase"):
+            overwrite_partitioned(spark.sql("SELECT 'b' key, date'1500-01-01' since"), wide, "key")
     finally:
         spark.conf.set(setting, before)
-    assert [r.key for r in spark.read.parquet(path).collect()] == ["a"]
+    for table in (path, wide):
+        assert [r.key for r in spark.read.parquet(table).collect()] == ["a"]
+    assert sorted(p.name for p in tmp_path.iterdir()) == ["profile", "wide"]
 
 
 def test_a_small_stored_batch_is_broadcast_and_a_large_one_is_not(spark, tmp_path):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,15 +37,19 @@ def bronze_full_load(spark: SparkSession, feeds: FeedFolder, lake: Lakehouse, lo
     """Load the six full feeds into raw tables, replacing each; returns rows per table.
 
     Fact feeds keep every row with ``date`` parsed; the two profiles keep their distinct
-    rows.  Columns the feeds carry beyond the declared ones are stored after them.
+    rows.  Columns the feeds carry beyond the declared ones are stored after them.  The tables
+    do not depend on each other and are written at the same time.
     """
-    written = {}
-    for spec in FACTS + PROFILES:
+
+    def load(spec: FeedSpec) -> int:
         df = conform(read_feed(spark, feeds.full(spec), spec, feeds.fmt), spec.schema(), extra=True)
-        if not spec.is_fact:
-            df = distinct_rows(df)
-        written[spec.name] = write_raw(df, lake, spec)
-        log.record_count(written[spec.name], f"raw {spec.name}")
+        return write_raw(df if spec.is_fact else distinct_rows(df), lake, spec)
+
+    specs = FACTS + PROFILES
+    with ThreadPoolExecutor(len(specs)) as pool:
+        written = dict(zip([spec.name for spec in specs], pool.map(load, specs)))
+    for name, rows in written.items():
+        log.record_count(rows, f"raw {name}")
     return written
 
 

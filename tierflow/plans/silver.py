@@ -11,7 +11,7 @@ from tierflow.plans.bronze import read_raw
 from tierflow.plans.lakehouse import Lakehouse
 from tierflow.plans.upserts import upsert_table
 from tierflow.runlog import RunLog
-from tierflow.sinks.tables import overwrite_partitioned, promote_buffer, register_table
+from tierflow.sinks.tables import overwrite_partitioned, promote_buffer, refresh_registered, register_table
 from tierflow.sources.tables import table_scan
 from tierflow.specs import DATE, DEMOGRAPHICS, FACT_KEYS, FACTS, HEALTH, LOCATION, wide_schema
 
@@ -50,8 +50,8 @@ def silver_incremental_merge(
 
     Matched rows are replaced in every column, values cast to the wide table's types;
     unmatched buffer rows are inserted.  Only the dates the buffer touches are read and
-    rewritten.  An ambiguous match fails before anything is written.  Returns rows
-    rewritten.
+    rewritten, and the catalog name then shows them.  An ambiguous match fails before anything
+    is written.  Returns rows rewritten.
     """
     raw_buffer = spark.read.parquet(lake.raw_buffer)
     promote_buffer(spark, lake.raw_buffer, lake.wide_buffer, raw_buffer.schema)
@@ -69,5 +69,6 @@ def silver_incremental_merge(
         table="wide",
         broadcast_max_bytes=broadcast_max_bytes,
     )
+    refresh_registered(spark, lake.table_name)
     log.info(f"wide: {rows} rows rewritten by the merge")
     return rows

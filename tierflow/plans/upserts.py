@@ -11,9 +11,10 @@ from pyspark.sql import types as T
 from tierflow.functions.casts import conform
 from tierflow.operators.sizing import DEFAULT_BROADCAST_BYTES
 from tierflow.operators.upsert import assert_unambiguous, merge_rows
-from tierflow.sinks.tables import replace_partitions, replace_table
+from tierflow.sinks.tables import overwrite_table, replace_partitions
 from tierflow.sources.tables import table_scan, with_stored_columns
 
+
 def touched_partitions(target: DataFrame, batch: DataFrame, partition_col: str) -> DataFrame:
     """Target rows in the partitions the batch has rows for, the NULL partition included.
 
@@ -44,8 +45,8 @@ def upsert_table(
     """Upsert ``batch`` into the stored table at ``path``; returns rows rewritten.
 
     For a table partitioned on a key column only the partitions the batch touches are
-    read and rewritten (dynamic partition overwrite); an unpartitioned table is rewritten
-    through a checkpoint.  A target row matched by two or more batch rows raises
+    read and rewritten (dynamic partition overwrite); an unpartitioned table is replaced
+    whole.  A target row matched by two or more batch rows raises
     :class:`~tierflow.operators.upsert.AmbiguousMatchError` before anything is written.
     Stored columns that ``schema`` does not declare keep their values, and are NULL in
     inserted rows.
@@ -61,4 +62,4 @@ def upsert_table(
     merged = merge_rows(target, typed, keys, assigned, broadcast_max_bytes)
     if partition_col is not None:
         return replace_partitions(merged, path, partition_col, cluster_by)
-    return replace_table(merged, path)
+    return overwrite_table(merged, path)

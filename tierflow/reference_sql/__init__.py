@@ -334,6 +334,45 @@ SERVING_AFTER_DAILY_RUN = (
     + _returned("wm1", _DAY + " AND NOT (SELECT b FROM wm1_bad)")
 )
 
+_KEYED = "WHERE date IS NOT NULL AND location_key IS NOT NULL"
+
+
+def _keyed(spec: FeedSpec) -> str:
+    """A full fact feed's distinct rows that have a day and a place."""
+    return f"(SELECT DISTINCT * FROM ({_feed_view(spec, spec.name, typed=True)}) {_KEYED})"
+
+
+def _weekly(spec: FeedSpec, measures: str) -> str:
+    return (
+        f"(SELECT location_key, CAST(date_trunc('week', date) AS DATE) AS week_start, {measures} "
+        f"FROM {_keyed(spec)} GROUP BY ALL)"
+    )
+
+
+WEEKLY_SITUATION = f"""
+SELECT location_key, week_start, confirmed, deceased, doses, hospitalized, workplaces,
+       confirmed * 100000.0::DOUBLE / people AS confirmed_per_100k
+FROM {_weekly(EPIDEMIOLOGY, "CAST(sum(new_confirmed) AS BIGINT) AS confirmed, CAST(sum(new_deceased) AS BIGINT) AS deceased")}
+FULL JOIN {_weekly(FEEDS["hospitalizations"], "avg(current_hospitalized_patients) AS hospitalized")} USING (location_key, week_start)
+FULL JOIN {_weekly(MOBILITY, "avg(mobility_workplaces) AS workplaces")} USING (location_key, week_start)
+FULL JOIN {_weekly(VACCINATIONS, "CAST(sum(new_vaccine_doses_administered) AS BIGINT) AS doses")} USING (location_key, week_start)
+LEFT JOIN (SELECT location_key, max(population) AS people FROM demographics WHERE population > 0 GROUP BY ALL) USING (location_key)
+"""
+
+MOBILITY_CASE_LAG = f"""
+WITH c AS (SELECT location_key, date, CAST(sum(new_confirmed) AS DOUBLE) AS cases FROM {_keyed(EPIDEMIOLOGY)} GROUP BY ALL),
+m AS (SELECT location_key, date, avg(mobility_workplaces) AS moves FROM {_keyed(MOBILITY)} GROUP BY ALL),
+lags AS (
+  SELECT m.location_key, CAST(lag_days AS INTEGER) AS lag_days, count(*) AS day_pairs,
+         CASE WHEN min(moves) < max(moves) AND min(cases) < max(cases) THEN round(corr(moves, cases), 6) END AS correlation
+  FROM m CROSS JOIN range(0, 29) AS days(lag_days)
+  JOIN c ON c.location_key = m.location_key AND c.date = m.date + CAST(lag_days AS INTEGER)
+  WHERE moves IS NOT NULL AND cases IS NOT NULL GROUP BY ALL)
+SELECT *, correlation IS NOT NULL AND row_number() OVER (
+  PARTITION BY location_key ORDER BY abs(correlation) DESC NULLS LAST, lag_days) = 1 AS strongest
+FROM lags
+"""
+
 # Job name -> SQL computing its expected result.
 _BY_JOB = {
     "cast_date": PARSED_EPIDEMIOLOGY,
@@ -377,6 +416,8 @@ _BY_JOB = {
     "upsert_vaccinations": UPSERTED_VACCINATIONS,
     "upsert_demographics": UPSERTED_DEMOGRAPHICS,
     "upsert_health": UPSERTED_HEALTH,
+    "weekly_situation": WEEKLY_SITUATION,
+    "mobility_case_lag": MOBILITY_CASE_LAG,
 }
 
 

@@ -6,9 +6,9 @@ from tierflow.sinks.tables import (
     overwrite_partitioned,
     overwrite_table,
     promote_buffer,
+    refresh_registered,
     register_table,
     replace_partitions,
-    replace_table,
 )
 
 __all__ = [
@@ -19,7 +19,7 @@ __all__ = [
     "overwrite_serving",
     "overwrite_table",
     "promote_buffer",
+    "refresh_registered",
     "register_table",
     "replace_partitions",
-    "replace_table",
 ]

@@ -1,26 +1,24 @@
 """Writing tables as Parquet: whole replacement, partition rewrites and clustering.
 
-Two ways to replace stored rows, chosen by whether the new rows are computed from the
-table being replaced:
-
-* :func:`overwrite_table` / :func:`overwrite_partitioned` replace a table from other
-  input.  A static overwrite deletes the old files before the job runs, so it must never
-  read its own target.
+* :func:`overwrite_table` / :func:`overwrite_partitioned` replace a whole table.  The new rows
+  are written beside it and take its place by a rename once they are complete, so they may be
+  computed from the table itself, and a failed write leaves the table as it was.
 * :func:`replace_partitions` rewrites only the partitions present in the new rows.  Spark
   stages the output and swaps each partition directory at commit, so the job may read the
   very partitions it replaces; if it fails, the table is left as it was.
-* :func:`replace_table` replaces an unpartitioned table from rows that read it: the rows
-  are written to the cluster's shared checkpoint folder first, and only then is the table
-  overwritten with what was written.
+
+The version that a whole replacement supersedes is kept beside the table, in a hidden folder
+named ``_replaced-<table>-<id>``; remove it when nobody needs it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierflow.session import new_work_root
 from tierflow.sources.tables import table_scan, with_stored_columns
 
 
@@ -30,35 +28,57 @@ def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
+def _write_in_place_of(writer: DataFrameWriter, spark: SparkSession, path: str) -> None:
+    """Writes beside the table at ``path``, then renames the complete result to ``path``.
+
+    The table before is moved aside first, and back if the new one cannot take its place.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path
+    files = folder(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    table, run = files.makeQualified(folder(path)), uuid.uuid4().hex[:12]
+    parent = table.getParent().toString().rstrip("/")
+    new, old = (f"{parent}/_{state}-{table.getName()}-{run}" for state in ("new", "replaced"))
+
+    def move(source: str, target: str) -> None:
+        if not files.rename(folder(source), folder(target)):
+            raise OSError(f"cannot rename {source} to {target}")
+
+    try:
+        writer.parquet(new)
+        stored = files.exists(folder(path))
+        if stored:
+            move(path, old)
+        try:
+            move(new, path)
+        except Exception:
+            if stored:
+                move(old, path)
+            raise
+    except Exception:
+        files.delete(folder(new), True)
+        raise
+
+
 def overwrite_table(df: DataFrame, path: str) -> int:
     """Replace the table at ``path`` with ``df``'s rows and schema; returns rows written."""
     counted, obs = _counted(df, "overwrite")
-    counted.write.mode("overwrite").parquet(path)
+    _write_in_place_of(counted.write, df.sparkSession, path)
     return int(obs.get["rows"])
 
 
-def writer_tasks(spark: SparkSession) -> int:
-    """Tasks that write a partitioned table: ``spark.sql.shuffle.partitions``.
-
-    Sized by the operator for the data, like every shuffle.  The count is given to the
-    range partitioner explicitly because adaptive execution would otherwise merge a small
-    write into one task, which then creates every partition directory on its own.
-    """
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-
-
 def _clustered(df: DataFrame, partition_col: str, cluster_by: str | None) -> DataFrame:
     """Range-partition and sort so each partition value lands in few files, key-ordered.
 
-    Range partitioning samples the data to cut even ranges, so a large day spreads over
-    several tasks rather than one, and files come out sorted by ``cluster_by``.  A hash of
+    Range partitioning samples the data to cut even ranges, and adaptive execution joins
+    neighbouring ranges that are small, so the number of files follows the amount of data: a
+    small day makes one file, and a large one spreads over several tasks.  A hash of
     the whole row is the last range key: it splits even a single hot ``(day, place)``
     group across tasks, and being a function of the row it sends every row to the same
     task again if a task is retried.
     """
     order = [partition_col] + ([cluster_by] if cluster_by else [])
     salt = F.xxhash64(*[F.col(c) for c in df.columns])
-    return df.repartitionByRange(writer_tasks(df.sparkSession), *order, salt).sortWithinPartitions(*order)
+    return df.repartitionByRange(*order, salt).sortWithinPartitions(*order)
 
 
 def overwrite_partitioned(
@@ -70,12 +90,7 @@ def overwrite_partitioned(
     ``cluster_by`` within each partition.  Returns rows written.
     """
     counted, obs = _counted(_clustered(df, partition_col, cluster_by), "overwrite_partitioned")
-    (
-        counted.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+    _write_in_place_of(counted.write.partitionBy(partition_col), df.sparkSession, path)
     return int(obs.get["rows"])
 
 
@@ -97,19 +112,6 @@ def replace_partitions(
     return int(obs.get["rows"])
 
 
-def replace_table(df: DataFrame, path: str) -> int:
-    """Replace an unpartitioned table with rows that may be computed from that table.
-
-    The rows are first written as Parquet to a fresh folder under the shared checkpoint
-    folder, and only what was written whole is copied over the table.  A failure while
-    computing or writing the rows leaves the table as it was.  Returns rows written.
-    """
-    spark = df.sparkSession
-    staged = new_work_root(spark, "staged")
-    df.write.parquet(staged)
-    return overwrite_table(spark.read.schema(df.schema).parquet(staged), path)
-
-
 def promote_buffer(spark: SparkSession, source: str, target: str, schema: T.StructType) -> int:
     """Copy a staged batch unchanged to another buffer, replacing the batch before."""
     return overwrite_table(table_scan(spark, source, schema), target)
@@ -140,14 +142,25 @@ def register_table(
     return spark.table(name).select(*schema.fieldNames())
 
 
+def refresh_registered(spark: SparkSession, name: str) -> None:
+    """Bring a partitioned table's catalog name up to date with its files, if it is registered."""
+    if spark.catalog.tableExists(name):
+        spark.catalog.recoverPartitions(name)
+        spark.catalog.refreshTable(name)
+
+
 def compact_and_cluster(
-    spark: SparkSession, path: str, schema: T.StructType, partition_col: str, cluster_by: str
+    spark: SparkSession, path: str, schema: T.StructType, partition_col: str, cluster_by: str, name: str | None = None
 ) -> int:
     """Rewrite a partitioned table in place: few files per partition, rows ordered by key.
 
     Each partition is replaced by its own rows, range-partitioned and sorted on
     ``(partition_col, cluster_by)``; the multiset of rows does not change.  The rewrite is
     staged by Spark and swapped in at commit, so a failed rewrite leaves the table whole.
+    ``name`` is the table's catalog name, which then reads the new files.
     """
     rows = table_scan(spark, path, with_stored_columns(spark, path, schema))
-    return replace_partitions(rows, path, partition_col, cluster_by)
+    written = replace_partitions(rows, path, partition_col, cluster_by)
+    if name:
+        refresh_registered(spark, name)
+    return written

@@ -12,10 +12,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierflow.operators.dedup import distinct_row_count, distinct_rows, row_count
 from tierflow.operators.filters import preview_rows, previous_day, project_by_header, recent_days
 from tierflow.operators.joins import attach_fact, attach_profile, build_profile, denormalize
+from tierflow.operators.reports import mobility_case_lag as case_lag
+from tierflow.operators.reports import weekly_situation as situation
 from tierflow.operators.upsert import AmbiguousMatchError
 from tierflow.plans.bronze import (
     batch_buffer,
@@ -173,6 +176,18 @@ def wide_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return preview_rows(_returned(_full_wide(spark, tables_dir)), PREVIEW_ROWS)
 
 
+def weekly_situation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases, deaths, hospital load, mobility and vaccine doses of each place and week."""
+    facts = {spec.name: _feed(spark, tables_dir, spec) for spec in FACTS}
+    columns = [LOCATION, "week_start", "confirmed", "deceased", "doses", "hospitalized", "workplaces", "confirmed_per_100k"]
+    return situation(facts, _feed(spark, tables_dir, DEMOGRAPHICS)).select(*columns)
+
+
+def mobility_case_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How closely each place's new cases follow its workplace mobility, by days of lag."""
+    return case_lag(_feed(spark, tables_dir, EPIDEMIOLOGY), _feed(spark, tables_dir, MOBILITY))
+
+
 # --- storage operators ------------------------------------------------------------------
 
 
@@ -220,7 +235,7 @@ def registered_wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compacted_wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored wide table after an in-place rewrite into few, place-ordered files per date."""
     lake = _stored_wide(spark, tables_dir, "compact")
-    rewrite_clustered(spark, lake.wide, wide_schema(), DATE, LOCATION)
+    rewrite_clustered(spark, lake.wide, wide_schema(), DATE, LOCATION, lake.table_name)
     return _returned(read_wide(spark, lake))
 
 
@@ -361,6 +376,29 @@ def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _returned(read_published(spark, lake))
 
 
+def named_table_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide table by day as its catalog name shows it after a full run, a daily run and a compaction."""
+    lake = _lake(spark, "named-readings")
+    feeds = FeedFolder(tables_dir)
+    stored = f"{lake.root}/readings"
+
+    def take(reading: str) -> None:
+        by_day = spark.table(lake.table_name).groupBy(DATE).agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.count_distinct(LOCATION).alias("places"),
+            F.sum("new_confirmed").alias("confirmed_sum"),
+        )
+        by_day.select(F.lit(reading).alias("reading"), "*").write.mode("append").parquet(stored)
+
+    run_full_refresh(spark, feeds, lake)
+    take("full")
+    _tolerate_ambiguity(run_daily_refresh, spark, feeds, lake, DAILY_RUN_DATE)
+    take("daily")
+    rewrite_clustered(spark, lake.wide, wide_schema(), DATE, LOCATION, lake.table_name)
+    take("compacted")
+    return spark.read.parquet(stored)
+
+
 def run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every archived log line of a full run, as one text table."""
     lake = _lake(spark, "run-log")
