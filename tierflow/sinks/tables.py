@@ -19,9 +19,14 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tierflow.operators.sizing import stored_within
 from tierflow.sources.tables import table_scan, with_stored_columns
 
 
+#: Stored bytes behind a write up to which each partition value is written by one task.
+UNSPLIT_BYTES = 32 << 20
+
+
 def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     """Attach a row counter that fills in while the write runs, with no extra pass."""
     obs = Observation(name)
@@ -67,7 +72,7 @@ def overwrite_table(df: DataFrame, path: str) -> int:
 
 
 def _clustered(df: DataFrame, partition_col: str, cluster_by: str | None) -> DataFrame:
-    """Range-partition and sort so each partition value lands in few files, key-ordered.
+    """Partition and sort so each partition value lands in few files, key-ordered.
 
     Range partitioning samples the data to cut even ranges, and adaptive execution joins
     neighbouring ranges that are small, so the number of files follows the amount of data: a
@@ -75,10 +80,16 @@ def _clustered(df: DataFrame, partition_col: str, cluster_by: str | None) -> Dat
     the whole row is the last range key: it splits even a single hot ``(day, place)``
     group across tasks, and being a function of the row it sends every row to the same
     task again if a task is retried.
+
+    Rows from a few small stored files need no ranges: each partition value goes to one task,
+    and all cores share the work of creating the partitions' folders.
     """
     order = [partition_col] + ([cluster_by] if cluster_by else [])
-    salt = F.xxhash64(*[F.col(c) for c in df.columns])
-    return df.repartitionByRange(*order, salt).sortWithinPartitions(*order)
+    if stored_within(df, UNSPLIT_BYTES):
+        spread = df.repartition(df.sparkSession.sparkContext.defaultParallelism, partition_col)
+    else:
+        spread = df.repartitionByRange(*order, F.xxhash64(*[F.col(c) for c in df.columns]))
+    return spread.sortWithinPartitions(*order)
 
 
 def overwrite_partitioned(
