@@ -18,6 +18,7 @@ from tierflow.sinks import (
     register_table,
     replace_partitions,
 )
+from tierflow.sinks import tables
 from tierflow.sinks.serving import read_serving
 from tierflow.sources import log_table, read_csv_feed, table_scan
 from tierflow.specs import EPIDEMIOLOGY
@@ -192,7 +193,8 @@ def test_previous_day_prunes_partitions(spark, tmp_path):
     assert [r.v for r in df.collect()] == [2]
 
 
-def test_the_number_of_files_follows_the_data(spark, tmp_path):
+def test_the_number_of_files_follows_the_data(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "UNSPLIT_BYTES", 0)  # as for input too large to leave days whole
     small, large = str(tmp_path / "small"), str(tmp_path / "large")
     settings = {"spark.sql.shuffle.partitions": "200", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}
     before = {key: spark.conf.get(key) for key in settings}
@@ -222,3 +224,12 @@ def test_a_registered_name_shows_new_and_rewritten_dates(spark, tmp_path):
     compact_and_cluster(spark, path, schema, "date", "k", "tierflow_test_named")
     assert sorted(r.v for r in spark.table("tierflow_test_named").collect()) == [2, 3]
     spark.sql("DROP TABLE tierflow_test_named")
+
+
+def test_small_input_makes_one_file_for_each_day(spark, tmp_path):
+    path = str(tmp_path / "days")
+    rows = spark.range(3000).selectExpr("date_add(date'2021-01-01', int(id % 30)) AS date", "string(id) AS k")
+    overwrite_partitioned(rows, path, "date", "k")
+    days = [name for name in os.listdir(path) if name.startswith("date=")]
+    assert len(days) == 30
+    assert all(len([f for f in os.listdir(f"{path}/{day}") if f.endswith(".parquet")]) == 1 for day in days)
