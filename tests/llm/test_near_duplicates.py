@@ -86,6 +86,22 @@ def test_shared_passages_are_found_and_cut_from_later_documents(spark):
     assert left[2].split() == texts[2].split()[:10] + texts[2].split()[70:]
 
 
+def test_passages_are_found_behind_a_line_that_earlier_documents_have(spark):
+    rng = random.Random(8)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+    texts, expected = {}, {}
+    for i in range(0, 400, 10):
+        line, other = prose(30), prose(30)
+        shared = f"{line} {other}"
+        edited = shared.split()
+        edited[45] = "other"
+        texts |= {i: f"{prose(40)} {line} {prose(40)}", i + 1: f"{prose(40)} {other} {prose(40)}"}
+        texts |= {i + 2: f"{prose(20)} {shared} {prose(20)}", i + 3: f"{prose(30)} {shared} {prose(9)}", i + 4: f"{prose(5)} {' '.join(edited)} {prose(50)}"}
+        expected |= {i + 3: (i + 2, 30, 90), i + 4: (i + 2, 5, 65)}
+    found = passages.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.source_id, r.start, r.end) for r in found} == expected
+
+
 def test_repeated_words_keep_the_window_tree_shallow():
     hashes = np.zeros(100_000, np.uint64)
     assert 0 < len(list(passages.compact_windows(hashes, 46))) < 5_000

@@ -5,6 +5,10 @@ runs around one position that have their least hash there, so a few windows stan
 text's runs of some length (they are the upper nodes of the hashes' Cartesian tree).  Where two
 documents have windows with the same least hash, the runs inside them may be near-duplicates:
 the shingles there are compared.
+
+Many windows can have the same least hash because of one common line, so each is compared with
+the first document only.  Runs around such a hash that the first document lacks are looked up
+by all of their shingles in a second step, which leads to the first document that has them.
 """
 
 from __future__ import annotations
@@ -23,8 +27,9 @@ from tierflow.llm.tables import whole_text
 
 SHINGLE_WORDS = 5
 MIN_WORDS = 50
-#: Independent hash functions.  One finds every exact repeat; of near ones, with four fifths of
-#: the shingles in common, all miss a share of 0.2 ** FUNCTIONS at most.
+#: Independent hash functions.  One and the second step find every exact repeat; of near ones, with
+#: four fifths of the shingles in common, all have no least hash in common for a share of
+#: 0.2 ** FUNCTIONS at most.
 FUNCTIONS = 2
 #: Of two runs of equal length whose shingles have a Jaccard similarity of 0.8, this share is common.
 COMMON_SHARE = 8 / 9
@@ -52,12 +57,15 @@ def shingle_hashes(codes: np.ndarray) -> np.ndarray:
 def compact_windows(hashes: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
     """(Position of the least hash, start, end) of every window with at least ``least`` positions."""
     pending = [(0, len(hashes))] if len(hashes) >= least else []
+    repeats = bool(pending) and len(np.unique(hashes)) < len(hashes)
     while pending:
         start, end = pending.pop()
         part = hashes[start:end]
-        # Repeated text has many equal minima; taking the middle one keeps the tree shallow.
-        minima = (part == part.min()).nonzero()[0]
-        at = start + int(minima[len(minima) // 2])
+        at = start + int(part.argmin())
+        if repeats:
+            # Repeated text has many equal minima; taking the middle one keeps the tree shallow.
+            minima = (part == hashes[at]).nonzero()[0]
+            at = start + int(minima[len(minima) // 2])
         yield at, start, end
         if at - start >= least:
             pending.append((start, at))
@@ -114,58 +122,124 @@ def common_runs(shingles: np.ndarray, others: np.ndarray, min_words: int) -> lis
     return [(start, end) for start, end in runs if end - start >= min_words]
 
 
+def runs_to_look_up(shingles: np.ndarray, others: np.ndarray, least: int) -> np.ndarray:
+    """Hashes of the runs that share their least hash with ``others`` but are not wholly among them.
+
+    Besides those of ``least`` shingles, which any longer exact repeat contains, there are their
+    parts of the length that one changed word leaves unbroken in a near repeat.
+    """
+    if len(shingles) < least:
+        return np.zeros(0, np.uint64)
+    known = np.isin(shingles, others)
+    # The last bit tells whether the others have the shingle, so each run's minimum tells it, too.
+    lowest, width = ((shingles ^ _SEEDS[0]) * _ODD) >> np.uint64(1) << np.uint64(1) | known, 1
+    while width < least:
+        step = min(width, least - width)
+        lowest, width = np.minimum(lowest[:-step], lowest[step:]), width + step
+    shared = (lowest & np.uint64(1)).astype(int)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(shingles, dtype=np.uint64)])
+    new = np.concatenate([[0], np.cumsum(~known)])
+    found = []
+    for length in (least, least * 4 // 9 + 1):
+        inside = np.convolve(shared, np.ones(least - length + 1, int)) > 0
+        starts = np.flatnonzero(inside & (new[length:] > new[:-length]))
+        found.append(sums[starts + length] - sums[starts])
+    return np.unique(np.concatenate(found))
+
+
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, source_id, start, end): passages that an earlier document has, too.
 
     ``start`` and ``end`` (exclusive) count words.  Passages have at least ``min_words`` words and
     a Jaccard similarity of 0.8 or more on five-word shingles to text of the document
-    ``source_id``, which has the smaller id.  Each window is compared with the first document
-    that has its least hash, so thousands of copies cost one comparison each.
+    ``source_id``, which has the smaller id.  Those with different sources, or found in both
+    steps, can overlap.  Each window and each run is compared with the first document that has
+    it, so thousands of copies cost one comparison each.  Every exact repeat is found; a near one
+    can be missed if all its unbroken parts are also in earlier, unrelated documents.
 
     Null, empty and short texts have no passages, and rows without an id are left out.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
+    id_type = texts.schema["id"].dataType.simpleString()
     windows = _windows(texts, min_words)
+    holders = windows.groupBy("key").agg(F.min("id").alias("source_id"), F.count("*").alias("holders")).where("holders > 1")
     pairs = (
-        windows.join(windows.groupBy("key").agg(F.min("id").alias("source_id")), "key")
+        windows.join(holders, "key")
         .where("id > source_id")
-        .groupBy("id", "source_id")
-        .agg(F.min("start").alias("from"), F.max("end").alias("upto"))
+        .groupBy(F.col("id").alias("of"), "source_id")
+        .agg(F.min("start").alias("from"), F.max("end").alias("upto"), (F.max("holders") > 2).alias("more"))
     )
-    id_type = texts.schema["id"].dataType.simpleString()
 
     def encode(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in arrivals:
             codes = [word_codes(text.as_py()).tobytes() for text in rows.column(1)]
             yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(codes, pa.binary())], ["id", "codes"])
 
+    coded = texts.mapInArrow(encode, f"id {id_type}, codes binary")
+    # Both uses below read all columns of the same exchange, so the texts are compared once.
+    first = _compared(pairs, coded, min_words).repartition("id", "source_id")
+    passage = f"id {id_type}, source_id {id_type}, start int, end int"
+
+    def placed(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in arrivals:
+            yield rows.filter(rows.column(2).is_valid()).select(["id", "source_id", "start", "end"])
+
+    def listed(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in arrivals:
+            runs = [np.frombuffer(found.as_py() or b"", np.int64) for found in rows.column(4)]
+            source = np.repeat(np.arange(len(runs)), [len(found) for found in runs])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.int64), *runs])), rows.column(0).take(pa.array(source))], ["run", "id"])
+
+    runs = first.mapInArrow(listed, f"run long, id {id_type}")
+    firsts = runs.groupBy("run").agg(F.min("id").alias("source_id"), F.max("id").alias("last_id")).where("source_id < last_id")
+    further = runs.join(firsts, "run").where("id > source_id").select(F.col("id").alias("of"), "source_id").distinct()
+    whole = further.select("*", F.lit(0).alias("from"), F.lit(1 << 29).alias("upto"), F.lit(False).alias("more"))
+    found = first.mapInArrow(placed, passage).union(_compared(whole, coded, min_words).drop("runs"))
+    return found.distinct().withColumnRenamed("id", id_col)
+
+
+def _compared(pairs: DataFrame, coded: DataFrame, min_words: int) -> DataFrame:
+    """(id, source_id, start, end, runs): passages of the document ``of`` between ``from`` and ``upto`` that ``source_id`` has.
+
+    Where ``more`` documents may have them, a row without a passage has the runs to look up.
+    """
+    id_type = coded.schema["id"].dataType.simpleString()
+    least = min_words - SHINGLE_WORDS + 1
+
     def compare(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, others = None, None
         for rows in arrivals:
-            source, starts, ends = [], [], []
+            source, starts, ends, runs = [], [], [], []
             for i in range(rows.num_rows):
-                _, source_id, begin, upto, codes, source_codes = (column[i].as_py() for column in rows.columns)
+                _, source_id, begin, more, codes, source_codes = (column[i].as_py() for column in rows.columns)
                 if source_id != last:
                     last, others = source_id, np.unique(shingle_hashes(np.frombuffer(source_codes, "<u2")))
-                shingles = shingle_hashes(np.frombuffer(codes, "<u2"))[begin:upto]
+                shingles = shingle_hashes(np.frombuffer(codes, "<u2"))
                 for start, end in common_runs(shingles, others, min_words):
                     source.append(i)
                     starts.append(begin + start)
                     ends.append(begin + end)
+                    runs.append(None)
+                if more and len(left := runs_to_look_up(shingles, others, least)):
+                    source.append(i)
+                    starts.append(None)
+                    ends.append(None)
+                    runs.append(left.tobytes())
             places = pa.array(source, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0).take(places), rows.column(1).take(places), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())],
-                ["id", "source_id", "start", "end"],
+                [rows.column(0).take(places), rows.column(1).take(places), pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(runs, pa.binary())],
+                ["id", "source_id", "start", "end", "runs"],
             )
 
-    coded = texts.mapInArrow(encode, f"id {id_type}, codes binary")
+    # Only the words between the ends travel to the source's text.
+    part = F.substring("codes", 2 * F.col("from") + 1, 2 * (F.col("upto") - F.col("from") + SHINGLE_WORDS - 1))
+    # Both joins take ``coded`` as it is, so that one exchange of it serves them all.
     return (
-        pairs.join(coded, "id")
-        .join(coded.select(F.col("id").alias("source_id"), F.col("codes").alias("source_codes")), "source_id")
-        .select("id", "source_id", "from", "upto", "codes", "source_codes")
-        .mapInArrow(compare, f"id {id_type}, source_id {id_type}, start int, end int")
-        .distinct()
-        .withColumnRenamed("id", id_col)
+        pairs.join(coded, F.col("of") == F.col("id"))
+        .select("of", "source_id", "from", "more", part.alias("part"))
+        .join(coded, F.col("source_id") == F.col("id"))
+        .select("of", "source_id", "from", "more", "part", "codes")
+        .mapInArrow(compare, f"id {id_type}, source_id {id_type}, start int, end int, runs binary")
     )
 
 
