@@ -105,3 +105,20 @@ def test_passages_are_found_behind_a_line_that_earlier_documents_have(spark):
 def test_repeated_words_keep_the_window_tree_shallow():
     hashes = np.zeros(100_000, np.uint64)
     assert 0 < len(list(passages.compact_windows(hashes, 46))) < 5_000
+
+
+def test_short_passages_with_a_changed_word_nearly_always_share_a_least_hash():
+    rng = np.random.default_rng(9)
+
+    def keys(codes):
+        for seed in passages._SEEDS:
+            hashes = (passages.shingle_hashes(codes) ^ seed) * passages._ODD
+            yield from (int(hashes[at]) for at, _, _ in passages.compact_windows(hashes, 46))
+
+    missed = 0
+    for _ in range(2_000):
+        codes = rng.integers(0, 1 << 16, 60).astype("<u2")
+        edited = codes.copy()
+        edited[rng.integers(10, 50)] += 1
+        missed += set(keys(codes)).isdisjoint(keys(edited))
+    assert missed < 10

@@ -30,7 +30,7 @@ MIN_WORDS = 50
 #: Independent hash functions.  One and the second step find every exact repeat; of near ones, with
 #: four fifths of the shingles in common, all have no least hash in common for a share of
 #: 0.2 ** FUNCTIONS at most.
-FUNCTIONS = 2
+FUNCTIONS = 3
 #: Of two runs of equal length whose shingles have a Jaccard similarity of 0.8, this share is common.
 COMMON_SHARE = 8 / 9
 
