@@ -7,7 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.llm import byte_pairs, embeddings, fingerprints, packing, passages, quality, simhash, token_counts, url_trust
+from tierflow.llm import (
+    byte_pairs,
+    embeddings,
+    filter_audit,
+    fingerprints,
+    importance,
+    packing,
+    passages,
+    quality,
+    simhash,
+    token_counts,
+    url_trust,
+)
 from tierflow.llm import personal_data as private
 from tierflow.llm.tables import read, whole_text
 
@@ -122,3 +134,28 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(byte_pairs.packed_ids(ids, ranks), 256).alias("ids_sha256"),
         F.sha2(byte_pairs.decode(ids, ranks), 256).alias("decoded_sha256"),
     )
+
+
+def audited_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each source, at every step of every order of them.
+
+    A: too short; B: repeats its words; C: too many capitals; D: has symbols; E: repeats an earlier text.
+    """
+    text = F.col("text")
+    trimmed = F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))
+    words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[ \t-\r]+"))
+    n_words = F.size(words).cast("long")
+    checks = [
+        n_words < 200,
+        100 * F.size(F.array_distinct(words)).cast("long") < 50 * n_words,
+        100 * F.regexp_count(text, F.lit("[A-Z]")).cast("long") > 2 * F.char_length(text).cast("long"),
+        text.rlike("[#$%&*|]"),
+    ]
+    patterns = filter_audit.failure_patterns(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"), checks)
+    return filter_audit.audit(patterns, "ABCDE")
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark's texts."""
+    weighted = importance.importance(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+    return importance.draw(weighted, percent=10).select("doc_id", "n_features", "weight", "score", "rank")
