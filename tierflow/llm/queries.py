@@ -18,6 +18,7 @@ from tierflow.llm import (
     quality,
     simhash,
     token_counts,
+    toxicity,
     url_trust,
 )
 from tierflow.llm import personal_data as private
@@ -159,3 +160,10 @@ def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A tenth of the documents, drawn to resemble the benchmark's texts."""
     weighted = importance.importance(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
     return importance.draw(weighted, percent=10).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic; a fifth of them, by a hash of the id, is never learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scored = toxicity.toxicity(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels").where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.5)").alias("predicted"))
