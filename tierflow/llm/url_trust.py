@@ -14,8 +14,8 @@ from tierflow.llm.tables import settled
 DAMPING = 0.85
 #: A host is blocked when its distrust is more than this many times its trust.
 DISTRUST_RATIO = 1.0
-#: Steps end when all scores together move by less than this.
-TOLERANCE = 1e-4
+#: Steps end when no host's score moves by more than this share of itself.
+TOLERANCE = 1e-2
 
 _LINK = r"""(?i)(?:href|src)\s*=\s*["']?\s*(?:https?:)?//([^/?#:"'\s<>]++)"""
 
@@ -74,7 +74,8 @@ def host_scores(pages: DataFrame, links: DataFrame) -> DataFrame:
         (F.col("allowed") / max(total.allowed or 0, 1)).alias("trust_seed"),
         (F.col("blocked") / max(total.blocked or 0, 1)).alias("distrust_seed"),
     )
-    scores, moved = seeds.withColumns({"trust": F.col("trust_seed"), "distrust": F.col("distrust_seed")}), 1.0
+    start = {kind: (1 - DAMPING) * F.col(f"{kind}_seed") for kind in ("trust", "distrust")}
+    scores, moved = seeds.withColumns(start), 1.0
     while moved > TOLERANCE:
         forward = edges.join(scores, "host").select(
             F.col("target").alias("host"), (F.col("trust") * F.col("forward")).alias("trust_in"), F.lit(0.0).alias("distrust_in")
@@ -90,8 +91,9 @@ def host_scores(pages: DataFrame, links: DataFrame) -> DataFrame:
             .withColumns({"trust": flow("trust"), "distrust": flow("distrust")})
             .drop("trust_in", "distrust_in")
         )
-        change = F.abs(F.col("trust") - F.col("trust_was")) + F.abs(F.col("distrust") - F.col("distrust_was"))
-        moved = stepped.agg(F.sum(change)).first()[0] or 0.0
+        # A host that is reached for the first time moves by its whole score, so the steps go on.
+        share = lambda kind: F.coalesce(F.try_divide(F.abs(F.col(kind) - F.col(f"{kind}_was")), F.col(kind)), F.lit(0.0))
+        moved = stepped.agg(F.max(F.greatest(share("trust"), share("distrust")))).first()[0] or 0.0
         scores = stepped.drop("trust_was", "distrust_was")
     return scores.select("host", "trust", "distrust")
 
@@ -107,9 +109,11 @@ def judge_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url
     host, path = host_and_path(F.col(url_col))
     parsed = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"), F.col(html_col).alias("html"))
     judged = parsed.withColumn("match", matching_rule(F.col("host"), F.col("path"), rules)).select("*", "match.*").drop("match")
+    site = F.substring_index("host", ":", 1)  # links name the same host with and without a port
     targets = F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(_LINK), F.lit(1))
-    links = parsed.select("host", F.explode(targets).alias("target")).withColumn("target", lower_ascii(F.col("target")))
-    blocked = host_scores(judged, links).where(F.col("distrust") > DISTRUST_RATIO * F.col("trust")).select("host", F.lit("block").alias("host_verdict"))
-    return judged.join(blocked, "host", "left").select(
+    links = parsed.select(site.alias("host"), F.explode(targets).alias("target")).withColumn("target", lower_ascii(F.col("target")))
+    scores = host_scores(judged.select(site.alias("host"), "verdict"), links)
+    blocked = scores.where(F.col("distrust") > DISTRUST_RATIO * F.col("trust")).select(F.col("host").alias("site"), F.lit("block").alias("host_verdict"))
+    return judged.join(blocked, site == F.col("site"), "left").select(
         F.col("id").alias(id_col), "host", "path", "rule", F.coalesce("verdict", "host_verdict", F.lit("allow")).alias("verdict")
     )
