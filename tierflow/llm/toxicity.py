@@ -43,7 +43,7 @@ LEAST_SCORE = 0.15
 _PLACES = [(i, j) for j in range(2, 5) for i in range(1, j)]
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 _REST = np.uint64(44)
-_PIECE, _BATCH, _REMEMBERED = 32, 1_000, 400_000
+_PIECE, _BATCH, _REMEMBERED, _TEXTS = 32, 1_000, 400_000, 100
 _SENTENCE_END = re.compile(r"[.!?]+\s|\n")
 _SPACED = re.compile(r"(?<!\S)\w(?: \w){2,}(?!\S)")
 _MARKS = re.compile(r"[\W_]+")
@@ -146,16 +146,12 @@ def word_scores(model: Model) -> WordScores:
     return WordScores(model)
 
 
-def document_features(text: str, scores: WordScores) -> list[float]:
-    """The most toxic sentence, all of them together, and how much of the text they make up."""
-    found, words = [0.0], sentences(text)
-    held = set().union(*words)
-    scores.learn(held)
-    toxic = {word: score - LEAST_SCORE for word in held if (score := scores[word]) > LEAST_SCORE}
-    if toxic:
-        found += [sum(toxic[word] for word in toxic.keys() & sentence) for sentence in words]
+def document_features(words: list[list[str]], scores: WordScores) -> list[float]:
+    """The most toxic of a document's sentences, all of them together, and how much of the text they make up."""
+    toxic = {word: score - LEAST_SCORE for word in set().union(*words) if (score := scores[word]) > LEAST_SCORE}
+    found = [sum(toxic[word] for word in toxic.keys() & sentence) for sentence in words] if toxic else []
     total, n = sum(found), sum(map(len, words))
-    return [max(found), np.log(0.05 + total), np.log1p(n), 50 * total / (n + 20)]
+    return [max(found, default=0.0), np.log(0.05 + total), np.log1p(n), 50 * total / (n + 20)]
 
 
 def distinct_landmarks(candidates: list[str], n: int) -> list[str]:
@@ -248,7 +244,11 @@ def _featured(model: Model):
     def measure(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores = word_scores(model)
         for rows in arrivals:
-            found = [document_features(text.as_py(), scores) for text in rows.column(0)]
+            found = []
+            for at in range(0, rows.num_rows, _TEXTS):
+                texts = [sentences(text) for text in rows.column(0).slice(at, _TEXTS).to_pylist()]
+                scores.learn({word for text in texts for sentence in text for word in sentence})
+                found += [document_features(text, scores) for text in texts]
             yield pa.RecordBatch.from_arrays([*rows.columns[1:], pa.array(found, pa.list_(pa.float64()))], [*rows.schema.names[1:], "features"])
 
     return measure
