@@ -76,7 +76,7 @@ def test_partitioned_overwrite_drops_missing_dates(spark, tmp_path):
         spark.createDataFrame([("a", dt.date(2021, 1, 1), 1), ("a", dt.date(2021, 1, 2), 2)], ddl), path, "date", "k"
     )
     overwrite_partitioned(spark.createDataFrame([("b", dt.date(2021, 1, 2), 3)], ddl), path, "date", "k")
-    assert sorted(os.listdir(path)) == ["._SUCCESS.crc", "_SUCCESS", "date=2021-01-02"]
+    assert [name for name in os.listdir(path) if "=" in name] == ["date=2021-01-02"]
     back = table_scan(spark, path, schema)
     assert back.columns == ["k", "date", "v"] and [tuple(r) for r in back.collect()] == [("b", dt.date(2021, 1, 2), 3)]
 

@@ -29,8 +29,8 @@ def read_raw(spark: SparkSession, lake: Lakehouse, spec: FeedSpec) -> DataFrame:
 def write_raw(df: DataFrame, lake: Lakehouse, spec: FeedSpec) -> int:
     """Replace a raw table, schema included; facts are stored one partition per date."""
     if spec.is_fact:
-        return overwrite_partitioned(df, lake.raw(spec.name), DATE, LOCATION)
-    return overwrite_table(df, lake.raw(spec.name))
+        return overwrite_partitioned(df, lake.raw(spec.name), DATE, LOCATION, lake.checks.get(spec.name))
+    return overwrite_table(df, lake.raw(spec.name), lake.checks.get(spec.name))
 
 
 def bronze_full_load(spark: SparkSession, feeds: FeedFolder, lake: Lakehouse, log: RunLog) -> dict[str, int]:
@@ -94,6 +94,7 @@ def upsert_raw(
         cluster_by=LOCATION if spec.is_fact else None,
         table=spec.name,
         broadcast_max_bytes=broadcast_max_bytes,
+        check=lake.checks.get(spec.name),
     )
 
 

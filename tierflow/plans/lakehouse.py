@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from tierflow.sinks.tables import Check
+from tierflow.specs import FEEDS
 
 
 @dataclass(frozen=True)
@@ -11,11 +15,14 @@ class Lakehouse:
 
     ``root`` must be on storage that every executor sees.  ``table_name`` is the catalog
     name registered over the wide table and ``log_table_name`` the one over the logs.
+    ``checks`` are applied to the new rows of a table (a feed's name, ``wide`` or ``serving``) while
+    they are written; one that raises keeps the old table.
     """
 
     root: str
     table_name: str = "tierflow_wide"
     log_table_name: str = "tierflow_run_log"
+    checks: Mapping[str, Check] = field(default_factory=dict)
 
     def raw(self, name: str) -> str:
         return f"{self.root}/bronze/{name}"
@@ -39,3 +46,8 @@ class Lakehouse:
     @property
     def logs(self) -> str:
         return f"{self.root}/logs"
+
+    @property
+    def tables(self) -> dict[str, str]:
+        """Paths of the six raw tables, the wide and the serving table, by name."""
+        return {name: self.raw(name) for name in FEEDS} | {"wide": self.wide, "serving": self.serving}

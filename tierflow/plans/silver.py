@@ -37,7 +37,8 @@ def silver_full_build(
     partitions and sorts on ``(date, location_key)``, which clusters each date's rows by
     place in the same pass; the catalog name is then recreated over the files.
     """
-    rows = overwrite_partitioned(rebuild_wide(spark, lake, broadcast_max_bytes), lake.wide, DATE, LOCATION)
+    wide = rebuild_wide(spark, lake, broadcast_max_bytes)
+    rows = overwrite_partitioned(wide, lake.wide, DATE, LOCATION, lake.checks.get("wide"))
     register_table(spark, lake.table_name, lake.wide, wide_schema(), DATE)
     log.record_count(rows)
     return rows
@@ -68,6 +69,7 @@ def silver_incremental_merge(
         cluster_by=LOCATION,
         table="wide",
         broadcast_max_bytes=broadcast_max_bytes,
+        check=lake.checks.get("wide"),
     )
     refresh_registered(spark, lake.table_name)
     log.info(f"wide: {rows} rows rewritten by the merge")

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from tierflow.functions.casts import conform
 from tierflow.operators.sizing import DEFAULT_BROADCAST_BYTES
 from tierflow.operators.upsert import assert_unambiguous, merge_rows
-from tierflow.sinks.tables import overwrite_table, replace_partitions
+from tierflow.sinks.tables import Check, overwrite_table, replace_partitions
 from tierflow.sources.tables import table_scan, with_stored_columns
 
 
@@ -41,11 +41,12 @@ def upsert_table(
     cluster_by: str | None = None,
     table: str = "table",
     broadcast_max_bytes: int = DEFAULT_BROADCAST_BYTES,
+    check: Check | None = None,
 ) -> int:
     """Upsert ``batch`` into the stored table at ``path``; returns rows rewritten.
 
     For a table partitioned on a key column only the partitions the batch touches are
-    read and rewritten (dynamic partition overwrite); an unpartitioned table is replaced
+    read and rewritten; an unpartitioned table is replaced
     whole.  A target row matched by two or more batch rows raises
     :class:`~tierflow.operators.upsert.AmbiguousMatchError` before anything is written.
     Stored columns that ``schema`` does not declare keep their values, and are NULL in
@@ -61,5 +62,5 @@ def upsert_table(
     assert_unambiguous(target, typed, keys, table)
     merged = merge_rows(target, typed, keys, assigned, broadcast_max_bytes)
     if partition_col is not None:
-        return replace_partitions(merged, path, partition_col, cluster_by)
-    return overwrite_table(merged, path)
+        return replace_partitions(merged, path, partition_col, cluster_by, check)
+    return overwrite_table(merged, path, check)

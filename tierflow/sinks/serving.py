@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierflow.sinks.tables import overwrite_partitioned, replace_partitions
+from tierflow.sinks.tables import Check, append_partitioned, overwrite_partitioned
 from tierflow.sources.tables import table_scan
 
 # Storage-only column: the first day of the row's month.  Readers never see it.
@@ -17,13 +17,13 @@ def _with_month(df: DataFrame, date_col: str) -> DataFrame:
     return df.withColumn(MONTH, F.trunc(F.col(date_col), "month"))
 
 
-def overwrite_serving(df: DataFrame, path: str, date_col: str, cluster_by: str) -> int:
+def overwrite_serving(df: DataFrame, path: str, date_col: str, cluster_by: str, check: Check | None = None) -> int:
     """Replace the serving table's content with ``df``, stored by month of ``date_col``.
 
     Rows are range-partitioned and sorted on ``(month, cluster_by)`` so that each month
     holds few files ordered by place.  Returns rows written.
     """
-    return overwrite_partitioned(_with_month(df, date_col), path, MONTH, cluster_by)
+    return overwrite_partitioned(_with_month(df, date_col), path, MONTH, cluster_by, check)
 
 
 def append_serving(df: DataFrame, path: str, date_col: str, cluster_by: str) -> int:
@@ -31,7 +31,7 @@ def append_serving(df: DataFrame, path: str, date_col: str, cluster_by: str) ->
 
     No duplicate check: rows already sent are sent again.  Returns rows written.
     """
-    return replace_partitions(_with_month(df, date_col), path, MONTH, cluster_by, mode="append")
+    return append_partitioned(_with_month(df, date_col), path, MONTH, cluster_by)
 
 
 def read_serving(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -1,74 +1,53 @@
 """Writing tables as Parquet: whole replacement, partition rewrites and clustering.
 
-* :func:`overwrite_table` / :func:`overwrite_partitioned` replace a whole table.  The new rows
-  are written beside it and take its place by a rename once they are complete, so they may be
-  computed from the table itself, and a failed write leaves the table as it was.
-* :func:`replace_partitions` rewrites only the partitions present in the new rows.  Spark
-  stages the output and swaps each partition directory at commit, so the job may read the
-  very partitions it replaces; if it fails, the table is left as it was.
-
-The version that a whole replacement supersedes is kept beside the table, in a hidden folder
-named ``_replaced-<table>-<id>``; remove it when nobody needs it.
+* :func:`overwrite_table` / :func:`overwrite_partitioned` replace a whole table.
+* :func:`replace_partitions` rewrites only the partitions present in the new rows.
+
+All write the new rows beside the table first and swap them in once they are complete, so they may
+be computed from the table itself, and a failed write leaves the table as it was.  What they
+replace is kept as a version (:mod:`tierflow.sinks.versions`).
+
+``check`` is applied to the rows as they are written, in their final order.  It returns the same
+rows and may add a condition that raises, which stops the write and keeps the old table.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierflow.operators.sizing import stored_within
-from tierflow.sources.tables import table_scan, with_stored_columns
+from tierflow.sinks.versions import TableFolder, swap_partitions, swap_table
+from tierflow.sources.tables import keep_columns, stored_columns, table_scan, with_stored_columns
 
+Check = Callable[[DataFrame], DataFrame]
 
 #: Stored bytes behind a write up to which each partition value is written by one task.
 UNSPLIT_BYTES = 32 << 20
 
 
-def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    """Attach a row counter that fills in while the write runs, with no extra pass."""
-    obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
-
-
-def _write_in_place_of(writer: DataFrameWriter, spark: SparkSession, path: str) -> None:
-    """Writes beside the table at ``path``, then renames the complete result to ``path``.
-
-    The table before is moved aside first, and back if the new one cannot take its place.
-    """
-    folder = spark._jvm.org.apache.hadoop.fs.Path
-    files = folder(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    table, run = files.makeQualified(folder(path)), uuid.uuid4().hex[:12]
-    parent = table.getParent().toString().rstrip("/")
-    new, old = (f"{parent}/_{state}-{table.getName()}-{run}" for state in ("new", "replaced"))
+def _write_beside(df: DataFrame, path: str, partition_col: str | None, check: Check | None, swap: Callable[[TableFolder, str], None]) -> int:
+    """Writes ``df`` beside the table at ``path``, then lets ``swap`` put it in place; returns rows written."""
+    spark, written = df.sparkSession, Observation("written")
+    rows = (check(df) if check else df).observe(written, F.count(F.lit(1)).alias("rows"))
+    folder = TableFolder(spark, path)
+    new = folder.beside("new")
+    try:
+        (rows.write.partitionBy(partition_col) if partition_col else rows.write).parquet(new)
+        if swap is swap_table:
+            keep_columns(spark, new, df.schema)
+        swap(folder, new)
+    finally:
+        folder.remove_own(new)
+    return int(written.get["rows"])
 
-    def move(source: str, target: str) -> None:
-        if not files.rename(folder(source), folder(target)):
-            raise OSError(f"cannot rename {source} to {target}")
 
-    try:
-        writer.parquet(new)
-        stored = files.exists(folder(path))
-        if stored:
-            move(path, old)
-        try:
-            move(new, path)
-        except Exception:
-            if stored:
-                move(old, path)
-            raise
-    except Exception:
-        files.delete(folder(new), True)
-        raise
-
-
-def overwrite_table(df: DataFrame, path: str) -> int:
+def overwrite_table(df: DataFrame, path: str, check: Check | None = None) -> int:
     """Replace the table at ``path`` with ``df``'s rows and schema; returns rows written."""
-    counted, obs = _counted(df, "overwrite")
-    _write_in_place_of(counted.write, df.sparkSession, path)
-    return int(obs.get["rows"])
+    return _write_beside(df, path, None, check, swap_table)
 
 
 def _clustered(df: DataFrame, partition_col: str, cluster_by: str | None) -> DataFrame:
@@ -93,34 +72,37 @@ def _clustered(df: DataFrame, partition_col: str, cluster_by: str | None) -> Dat
 
 
 def overwrite_partitioned(
-    df: DataFrame, path: str, partition_col: str, cluster_by: str | None = None
+    df: DataFrame, path: str, partition_col: str, cluster_by: str | None = None, check: Check | None = None
 ) -> int:
     """Replace the whole table at ``path``, one directory per ``partition_col`` value.
 
     Every old partition goes, including those the new rows lack.  Rows are clustered by
     ``cluster_by`` within each partition.  Returns rows written.
     """
-    counted, obs = _counted(_clustered(df, partition_col, cluster_by), "overwrite_partitioned")
-    _write_in_place_of(counted.write.partitionBy(partition_col), df.sparkSession, path)
-    return int(obs.get["rows"])
+    return _write_beside(_clustered(df, partition_col, cluster_by), path, partition_col, check, swap_table)
 
 
 def replace_partitions(
-    df: DataFrame, path: str, partition_col: str, cluster_by: str | None = None, mode: str = "overwrite"
+    df: DataFrame, path: str, partition_col: str, cluster_by: str | None = None, check: Check | None = None
 ) -> int:
     """Rewrite only the partitions that ``df`` has rows for; the others stay untouched.
 
-    Safe when ``df`` reads the partitions it replaces.  ``mode='append'`` adds files
-    instead.  Returns rows written.
+    Safe when ``df`` reads the partitions it replaces.  If one of them cannot be swapped in, all
+    old ones return.  Returns rows written.
     """
-    counted, obs = _counted(_clustered(df, partition_col, cluster_by), "replace_partitions")
-    (
-        counted.write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-    return int(obs.get["rows"])
+    spark, known = df.sparkSession, stored_columns(df.sparkSession, path)
+    rows = _write_beside(_clustered(df, partition_col, cluster_by), path, partition_col, check, swap_partitions)
+    if not set(df.columns) <= set(known.fieldNames()):
+        keep_columns(spark, path, T.StructType([*known.fields, *(f for f in df.schema.fields if f.name not in known.fieldNames())]))
+    return rows
+
+
+def append_partitioned(df: DataFrame, path: str, partition_col: str, cluster_by: str | None = None) -> int:
+    """Add ``df``'s rows to the table's partitions, clustered like the rest; returns rows written."""
+    written = Observation("written")
+    rows = _clustered(df, partition_col, cluster_by).observe(written, F.count(F.lit(1)).alias("rows"))
+    rows.write.mode("append").partitionBy(partition_col).parquet(path)
+    return int(written.get["rows"])
 
 
 def promote_buffer(spark: SparkSession, source: str, target: str, schema: T.StructType) -> int:
@@ -166,8 +148,7 @@ def compact_and_cluster(
     """Rewrite a partitioned table in place: few files per partition, rows ordered by key.
 
     Each partition is replaced by its own rows, range-partitioned and sorted on
-    ``(partition_col, cluster_by)``; the multiset of rows does not change.  The rewrite is
-    staged by Spark and swapped in at commit, so a failed rewrite leaves the table whole.
+    ``(partition_col, cluster_by)``; the multiset of rows does not change.
     ``name`` is the table's catalog name, which then reads the new files.
     """
     rows = table_scan(spark, path, with_stored_columns(spark, path, schema))

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+#: File in a table's folder that lists its columns; Spark skips it when it reads the table.
+COLUMN_LIST = "_columns.json"
+
 
 def table_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The stored rows at ``path`` with ``schema``'s columns, in declared order and types.
@@ -18,12 +23,42 @@ def table_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def with_stored_columns(spark: SparkSession, path: str, schema: T.StructType) -> T.StructType:
-    """``schema`` and whatever other columns any file of the table at ``path`` holds."""
+def _column_list(spark: SparkSession, path: str):
+    file = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{COLUMN_LIST}")
+    return file.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), file
+
+
+def keep_columns(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Writes the table's column list into its folder, so that nobody has to look for columns in its files."""
+    files, file = _column_list(spark, path)
+    out = files.create(file, True)
     try:
-        stored = spark.read.option("mergeSchema", True).parquet(path).schema
+        out.write(bytearray(schema.json().encode()))
+    finally:
+        out.close()
+
+
+def stored_columns(spark: SparkSession, path: str) -> T.StructType:
+    """All columns of the table at ``path``.
+
+    Tables written by other tools have no column list; there every file is asked once.
+    """
+    files, file = _column_list(spark, path)
+    if files.exists(file):
+        source = files.open(file)
+        try:
+            return T.StructType.fromJson(json.loads(bytes(source.readAllBytes())))
+        finally:
+            source.close()
+    try:
+        return spark.read.option("mergeSchema", True).parquet(path).schema
     except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # a table without files has no other columns
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # a table without files has no columns
             raise
-        return schema
+        return T.StructType([])
+
+
+def with_stored_columns(spark: SparkSession, path: str, schema: T.StructType) -> T.StructType:
+    """``schema`` and whatever other columns the table at ``path`` holds."""
+    stored = stored_columns(spark, path)
     return T.StructType([*schema.fields, *(f for f in stored.fields if f.name not in schema.fieldNames())])
