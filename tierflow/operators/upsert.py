@@ -57,6 +57,30 @@ def ambiguous_keys(target: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
     return target.select(*keys).join(repeated, keys, "left_semi").distinct()
 
 
+def blocking_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The batch rows that stop the merge: others match the same stored row."""
+    return batch.join(ambiguous_keys(target, batch, keys), list(keys), "left_semi").select(*batch.columns)
+
+
+def merge_effects(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row saying what :func:`merge_rows` would do, without doing it.
+
+    ``updated_rows`` are stored rows that match a batch row, ``inserted_rows`` batch rows that match
+    none, ``null_key_rows`` batch rows with a NULL key (inserted, too) and ``blocking_rows`` those of
+    :func:`blocking_rows`.  Both sides are counted by key before they meet.
+    """
+    keys = list(keys)
+    stored = target.select(*keys).where(_keys_present(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("stored"))
+    new = batch.select(*keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("new"))
+    counts = {
+        "updated_rows": F.col("stored"),
+        "inserted_rows": F.when(F.col("stored").isNull(), F.col("new")),
+        "null_key_rows": F.when(~_keys_present(keys), F.col("new")),
+        "blocking_rows": F.when(F.col("stored").isNotNull() & (F.col("new") > 1), F.col("new")),
+    }
+    return new.join(stored, keys, "left").agg(*(F.coalesce(F.sum(n), F.lit(0)).alias(name) for name, n in counts.items()))
+
+
 def assert_unambiguous(target: DataFrame, batch: DataFrame, keys: Sequence[str], table: str = "table") -> None:
     """Raise :class:`AmbiguousMatchError` when some target row matches several batch rows."""
     sample = ambiguous_keys(target, batch, keys).limit(5).collect()

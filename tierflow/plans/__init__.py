@@ -1,22 +1,26 @@
 """The jobs of the layered pipeline: raw loads, wide-table builds and merges, publishing."""
 
-from tierflow.plans.bronze import bronze_full_load, bronze_incremental_load, raw_table_report
+from tierflow.plans.bronze import bronze_full_load, bronze_incremental_load, raw_table_report, revision_report
 from tierflow.plans.lakehouse import Lakehouse
+from tierflow.plans.preflight import daily_preflight
 from tierflow.plans.publish import publish_daily, publish_days, publish_full
-from tierflow.plans.refresh import daily_refresh, full_refresh
+from tierflow.plans.refresh import daily_refresh, full_refresh, layer_report
 from tierflow.plans.silver import read_wide, silver_full_build, silver_incremental_merge
 
 __all__ = [
     "Lakehouse",
     "bronze_full_load",
     "bronze_incremental_load",
+    "daily_preflight",
     "daily_refresh",
     "full_refresh",
+    "layer_report",
     "publish_daily",
     "publish_days",
     "publish_full",
     "raw_table_report",
     "read_wide",
+    "revision_report",
     "silver_full_build",
     "silver_incremental_merge",
 ]

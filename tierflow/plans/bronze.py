@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +23,10 @@ from tierflow.sources.tables import table_scan
 from tierflow.specs import DATE, FACTS, FEEDS, LOCATION, PROFILES, UPSERT_ORDER, FeedSpec
 
 
+#: Columns that a tracked load adds to the raw tables.
+LOADED, LOADED_VALUE = "loaded", "loaded_value"
+
+
 def read_raw(spark: SparkSession, lake: Lakehouse, spec: FeedSpec) -> DataFrame:
     """A stored raw table with its declared columns and types."""
     return table_scan(spark, lake.raw(spec.name), spec.schema())
@@ -33,9 +39,15 @@ def write_raw(df: DataFrame, lake: Lakehouse, spec: FeedSpec) -> int:
     return overwrite_table(df, lake.raw(spec.name), lake.checks.get(spec.name))
 
 
-def bronze_full_load(spark: SparkSession, feeds: FeedFolder, lake: Lakehouse, log: RunLog) -> dict[str, int]:
+def bronze_full_load(
+    spark: SparkSession, feeds: FeedFolder, lake: Lakehouse, log: RunLog, track_revisions: bool = False
+) -> dict[str, int]:
     """Load the six full feeds into raw tables, replacing each; returns rows per table.
 
+    With ``track_revisions`` each row also remembers that this load brought it (``loaded``) and its
+    first value then (``loaded_value``).  Later upserts leave both alone, so :func:`revision_report`
+    can tell what they changed.
+
     Fact feeds keep every row with ``date`` parsed; the two profiles keep their distinct
     rows.  Columns the feeds carry beyond the declared ones are stored after them.  The tables
     do not depend on each other and are written at the same time.
@@ -43,7 +55,10 @@ def bronze_full_load(spark: SparkSession, feeds: FeedFolder, lake: Lakehouse, lo
 
     def load(spec: FeedSpec) -> int:
         df = conform(read_feed(spark, feeds.full(spec), spec, feeds.fmt), spec.schema(), extra=True)
-        return write_raw(df if spec.is_fact else distinct_rows(df), lake, spec)
+        df = df if spec.is_fact else distinct_rows(df)
+        if track_revisions:
+            df = df.withColumns({LOADED: F.lit(True), LOADED_VALUE: F.col(spec.first_value)})
+        return write_raw(df, lake, spec)
 
     specs = FACTS + PROFILES
     with ThreadPoolExecutor(len(specs)) as pool:
@@ -123,32 +138,44 @@ def bronze_incremental_load(
         log.info(f"{name}: {rows} rows rewritten by the upsert")
 
 
-def raw_table_report(spark: SparkSession, lake: Lakehouse) -> DataFrame:
-    """One row per raw table: row count, rows with a NULL key, and the first value's sum.
+def _value_sum(column: str, kind: T.DataType) -> Column:
+    """Sum as DOUBLE; integers are summed exactly first, as DECIMAL(38,0), which cannot overflow."""
+    value = F.col(column)
+    return F.sum(value.cast("decimal(38,0)") if isinstance(kind, T.IntegralType) else value).cast("double")
 
-    ``value_sum`` is a DOUBLE; integer columns are summed exactly as DECIMAL(38,0), which
-    cannot overflow under ANSI mode, and then converted.
-    """
+
+def raw_table_report(spark: SparkSession, lake: Lakehouse) -> DataFrame:
+    """One row per raw table: row count, rows with a NULL key, and the first value's sum."""
     parts = []
     for spec in FACTS + PROFILES:
-        df = read_raw(spark, lake, spec)
-        null_key = F.lit(False)
-        for k in spec.keys:
-            null_key = null_key | F.col(k).isNull()
-        value = F.col(spec.first_value)
-        if isinstance(spec.type_of(spec.first_value), T.IntegralType):
-            total = F.sum(value.cast("decimal(38,0)"))
-        else:
-            total = F.sum(value)
+        null_key = reduce(or_, (F.col(k).isNull() for k in spec.keys))
         parts.append(
-            df.agg(
+            read_raw(spark, lake, spec).agg(
                 F.lit(spec.name).alias("table_name"),
                 F.count(F.lit(1)).alias("row_count"),
                 F.count_if(null_key).cast("bigint").alias("null_key_rows"),
-                total.cast("double").alias("value_sum"),
+                _value_sum(spec.first_value, spec.type_of(spec.first_value)).alias("value_sum"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def revision_report(spark: SparkSession, lake: Lakehouse) -> DataFrame:
+    """What changed in each raw table since a full load with ``track_revisions``.
+
+    ``kept_rows`` came with that load, ``inserted_rows`` later, and ``revised_rows`` are kept rows whose
+    first value is no longer the loaded one; a value that became NULL counts, too.
+    """
+    parts = []
+    for spec in FACTS + PROFILES:
+        schema = spec.schema().add(LOADED, T.BooleanType()).add(LOADED_VALUE, spec.type_of(spec.first_value))
+        revised = F.col(LOADED) & ~F.col(spec.first_value).eqNullSafe(F.col(LOADED_VALUE))
+        parts.append(
+            table_scan(spark, lake.raw(spec.name), schema).agg(
+                F.lit(spec.name).alias("table_name"),
+                F.count_if(F.col(LOADED)).alias("kept_rows"),
+                F.count_if(F.col(LOADED).isNull()).alias("inserted_rows"),
+                F.count_if(revised).alias("revised_rows"),
             )
         )
-    report = parts[0]
-    for part in parts[1:]:
-        report = report.unionByName(part)
-    return report
+    return reduce(DataFrame.unionByName, parts)

@@ -158,21 +158,21 @@ def _raw_cast(spec: FeedSpec):
     return lambda c, src: _to_stored(spec, c, src)
 
 
-def _raw_upserts(runs: int) -> tuple[list[str], dict[str, str]]:
+def _raw_upserts(runs: int, before: str = "raw", own_columns: tuple[str, ...] = ()) -> tuple[list[str], dict[str, str]]:
     """CTEs applying the latest batches to the raw tables ``runs`` times, in the fixed order.
 
     A failing table stops the run: it and every later table keep their previous state,
     and a later run starts again from the first table.
     """
     ctes: list[str] = []
-    state = {spec.name: f"raw_{spec.name}" for spec in FACTS + PROFILES}
+    state = {spec.name: f"{before}_{spec.name}" for spec in FACTS + PROFILES}
     for run in range(1, runs + 1):
         failed = "false"
         for name in UPSERT_ORDER:
             spec = FEEDS[name]
             step = f"r{run}_{name}"
             ctes += _merge_ctes(
-                step, state[name], f"new_{name}", spec.keys, spec.merge_columns, spec.columns, _raw_cast(spec), failed
+                step, state[name], f"new_{name}", spec.keys, spec.merge_columns, [*spec.columns, *own_columns], _raw_cast(spec), failed
             )
             failed = f"SELECT b FROM {step}_bad"
             state[name] = step
@@ -373,6 +373,82 @@ SELECT *, correlation IS NOT NULL AND row_number() OVER (
 FROM lags
 """
 
+
+# --- checks, comparisons and repairs -----------------------------------------------------
+
+
+def _merge_effects(position: int, name: str, target: str, source: str, keys) -> str:
+    on = " AND ".join(f"t.{_q(k)} = s.{_q(k)}" for k in keys)
+    same = " AND ".join(f"o.{_q(k)} = s.{_q(k)}" for k in keys)
+    null_key = " OR ".join(f"{_q(k)} IS NULL" for k in keys)
+    return (
+        f"SELECT {position} AS position, '{name}' AS table_name, "
+        f"(SELECT count(*) FROM {target} t WHERE EXISTS (SELECT 1 FROM {source} s WHERE {on})) AS updated_rows, "
+        f"(SELECT count(*) FROM {source} s WHERE NOT EXISTS (SELECT 1 FROM {target} t WHERE {on})) AS inserted_rows, "
+        f"(SELECT count(*) FROM {source} WHERE {null_key}) AS null_key_rows, "
+        f"(SELECT count(*) FROM {source} s WHERE EXISTS (SELECT 1 FROM {target} t WHERE {on}) "
+        f"AND (SELECT count(*) FROM {source} o WHERE {same}) > 1) AS blocking_rows"
+    )
+
+
+_EFFECTS = [_merge_effects(i, name, f"raw_{name}", f"new_{name}", FEEDS[name].keys) for i, name in enumerate(UPSERT_ORDER)]
+_EFFECTS.append(_merge_effects(len(_EFFECTS), "wide", "w_all", "b_all", ("date", "location_key")))
+PREFLIGHT_OF_DAILY_RUN = _with([f"effects AS ({' UNION ALL '.join(_EFFECTS)})"]) + """
+SELECT table_name, updated_rows, inserted_rows, null_key_rows, blocking_rows,
+       CASE WHEN max(blocking_rows > 0) OVER (ORDER BY position ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) THEN 'not reached'
+            WHEN blocking_rows > 0 THEN 'fails' ELSE 'runs' END AS verdict
+FROM effects
+"""
+
+_REBUILT = [
+    f"rebuilt_profile AS ({_profile(_AFTER_ONE_RUN['demographics'], _AFTER_ONE_RUN['health'])})",
+    "rebuilt AS ("
+    + _wide(*(_AFTER_ONE_RUN[spec.name] for spec in FACTS), "rebuilt_profile", "inner")
+    + ")",
+]
+WIDE_DIFFERENCES = _with(_ONE_RUN + _REBUILT + _wide_merges(1)) + f""",
+m AS (SELECT {_cols(wide_columns())} FROM wm1), r AS (SELECT {_cols(wide_columns())} FROM rebuilt),
+pairs AS (SELECT location_key, date FROM (FROM m EXCEPT ALL FROM r) UNION SELECT location_key, date FROM (FROM r EXCEPT ALL FROM m)),
+counted AS (SELECT location_key, date, (SELECT count(*) FROM m WHERE m.location_key = p.location_key AND m.date = p.date) AS merged_rows,
+                   (SELECT count(*) FROM r WHERE r.location_key = p.location_key AND r.date = p.date) AS rebuilt_rows FROM pairs p)
+SELECT *, CASE WHEN rebuilt_rows = 0 THEN 'only_merged' WHEN merged_rows = 0 THEN 'only_rebuilt' ELSE 'changed' END AS finding FROM counted
+"""
+
+_TRACKED = [
+    f"tracked_{spec.name} AS (SELECT *, true AS loaded, {_q(spec.first_value)} AS loaded_value FROM raw_{spec.name})" for spec in FACTS + PROFILES
+]
+_TRACKED_RUN, _AFTER_TRACKED_RUN = _raw_upserts(1, "tracked", ("loaded", "loaded_value"))
+REVISIONS_OF_DAILY_LOAD = _with(_TRACKED + _TRACKED_RUN) + "\n" + " UNION ALL ".join(
+    f"SELECT '{spec.name}' AS table_name, count(*) FILTER (WHERE loaded) AS kept_rows, count(*) FILTER (WHERE loaded IS NULL) AS inserted_rows, "
+    f"count(*) FILTER (WHERE loaded AND {_q(spec.first_value)} IS DISTINCT FROM loaded_value) AS revised_rows FROM {_AFTER_TRACKED_RUN[spec.name]}"
+    for spec in FACTS + PROFILES
+)
+
+
+def _layers(moment: str, raw: dict[str, str], wide: str, serving: str) -> str:
+    """The report of all eight tables at one moment."""
+    parts = [f"SELECT table_name, '{moment}' AS moment, row_count, value_sum FROM ({_report(raw)})"]
+    for name, rows in (("wide", wide), ("serving", serving)):
+        parts.append(
+            f"SELECT '{name}', '{moment}', count(*), CAST(sum(CAST(new_confirmed AS DECIMAL(38,0))) AS DOUBLE) FROM {rows}"
+        )
+    return " UNION ALL ".join(parts)
+
+
+_FULL = {spec.name: f"raw_{spec.name}" for spec in FACTS + PROFILES}
+_DAILY_RUN = _with(
+    _ONE_RUN
+    + _wide_merges(1, after_raw_failure=_RAW_FAILED)
+    + [f"served AS (SELECT new_confirmed FROM w_all UNION ALL SELECT new_confirmed FROM wm1 WHERE {_DAY} AND NOT (SELECT b FROM wm1_bad))"]
+)
+INTERRUPTED_FULL_REFRESH = _DAILY_RUN + "\n" + " UNION ALL ".join(
+    [_layers(moment, _AFTER_ONE_RUN, "wm1", "served") for moment in ("before", "stopped")] + [_layers("rerun", _FULL, "w_all", "w_all")]
+)
+RECOVERED_DAILY_RUN = _DAILY_RUN + "\n" + " UNION ALL ".join(
+    [_layers(moment, _FULL, "w_all", "w_all") for moment in ("before", "undone")]
+    + [_layers("stopped", _AFTER_ONE_RUN, "w_all", "w_all"), _layers("rerun", _AFTER_ONE_RUN, "wm1", "served")]
+)
+
 # Job name -> SQL computing its expected result.
 _BY_JOB = {
     "cast_date": PARSED_EPIDEMIOLOGY,
@@ -418,6 +494,11 @@ _BY_JOB = {
     "upsert_health": UPSERTED_HEALTH,
     "weekly_situation": WEEKLY_SITUATION,
     "mobility_case_lag": MOBILITY_CASE_LAG,
+    "daily_preflight": PREFLIGHT_OF_DAILY_RUN,
+    "wide_reconciliation": WIDE_DIFFERENCES,
+    "revision_report": REVISIONS_OF_DAILY_LOAD,
+    "interrupted_refresh": INTERRUPTED_FULL_REFRESH,
+    "recover_daily_run": RECOVERED_DAILY_RUN,
 }
 
 

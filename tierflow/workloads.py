@@ -82,7 +82,7 @@ def _returned(df: DataFrame) -> DataFrame:
     return df.select(*wide_returned_columns())
 
 
-def _lake(spark: SparkSession, label: str) -> Lakehouse:
+def new_lake(spark: SparkSession, label: str) -> Lakehouse:
     """A fresh lakehouse with catalog names of its own, so results of two runs never clash."""
     root = new_work_root(spark, label)
     suffix = root.rsplit("-", 1)[-1]
@@ -192,7 +192,7 @@ def mobility_case_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stored_wide(spark: SparkSession, tables_dir: str, label: str) -> Lakehouse:
-    lake = _lake(spark, label)
+    lake = new_lake(spark, label)
     log = RunLog(spark, lake.logs)
     bronze_full_load(spark, FeedFolder(tables_dir), lake, log)
     build_wide(spark, lake, log)
@@ -202,7 +202,7 @@ def _stored_wide(spark: SparkSession, tables_dir: str, label: str) -> Lakehouse:
 
 def overwritten_raw_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw epidemiology table replaced, rows and schema, by the mobility feed."""
-    lake = _lake(spark, "table-overwrite")
+    lake = new_lake(spark, "table-overwrite")
     path = lake.raw(EPIDEMIOLOGY.name)
     write_raw(_feed(spark, tables_dir, EPIDEMIOLOGY), lake, EPIDEMIOLOGY)
     overwrite_partitioned(_feed(spark, tables_dir, MOBILITY), path, DATE, LOCATION)
@@ -219,7 +219,7 @@ def overwritten_wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def promoted_buffer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wide layer's buffer after copying the raw layer's buffer over it."""
-    lake = _lake(spark, "buffer-promote")
+    lake = new_lake(spark, "buffer-promote")
     batch = _batch(spark, tables_dir)
     overwrite_table(batch, lake.raw_buffer)
     promote_buffer(spark, lake.raw_buffer, lake.wide_buffer, batch.schema)
@@ -254,7 +254,7 @@ def wide_record_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- pipelines -------------------------------------------------------------------------
 
 
-def _tolerate_ambiguity(step, *args) -> bool:
+def tolerate_ambiguity(step, *args) -> bool:
     """Run a step that may stop on an ambiguous match; True when it ran to the end."""
     try:
         step(*args)
@@ -265,7 +265,7 @@ def _tolerate_ambiguity(step, *args) -> bool:
 
 def raw_full_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the six full feeds into raw tables; one summary row per table read back."""
-    lake = _lake(spark, "bronze-full")
+    lake = new_lake(spark, "bronze-full")
     log = RunLog(spark, lake.logs)
     bronze_full_load(spark, FeedFolder(tables_dir), lake, log)
     log.archive()
@@ -273,12 +273,12 @@ def raw_full_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _raw_after_daily_load(spark: SparkSession, tables_dir: str, label: str, runs: int = 1) -> Lakehouse:
-    lake = _lake(spark, label)
+    lake = new_lake(spark, label)
     feeds = FeedFolder(tables_dir)
     log = RunLog(spark, lake.logs)
     bronze_full_load(spark, feeds, lake, log)
     for _ in range(runs):
-        _tolerate_ambiguity(bronze_incremental_load, spark, feeds, lake, log)
+        tolerate_ambiguity(bronze_incremental_load, spark, feeds, lake, log)
     log.archive()
     return lake
 
@@ -298,29 +298,29 @@ def wide_full_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _returned(read_wide(spark, _stored_wide(spark, tables_dir, "silver-full")))
 
 
-def _merged(spark: SparkSession, tables_dir: str, label: str, merges: int = 1, publish: bool = False) -> Lakehouse:
-    lake = _lake(spark, label)
+def merged_lake(spark: SparkSession, tables_dir: str, label: str, merges: int = 1, publish: bool = False) -> Lakehouse:
+    lake = new_lake(spark, label)
     feeds = FeedFolder(tables_dir)
     log = RunLog(spark, lake.logs)
     bronze_full_load(spark, feeds, lake, log)
     build_wide(spark, lake, log)
     if publish:
         replace_serving(spark, lake, log)
-    _tolerate_ambiguity(bronze_incremental_load, spark, feeds, lake, log)
+    tolerate_ambiguity(bronze_incremental_load, spark, feeds, lake, log)
     for _ in range(merges):
-        _tolerate_ambiguity(merge_buffer, spark, lake, log)
+        tolerate_ambiguity(merge_buffer, spark, lake, log)
     log.archive()
     return lake
 
 
 def wide_after_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wide table after the daily buffer is merged into it."""
-    return _returned(read_wide(spark, _merged(spark, tables_dir, "silver-merge")))
+    return _returned(read_wide(spark, merged_lake(spark, tables_dir, "silver-merge")))
 
 
 def wide_after_merge_replayed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wide table after the same buffer is merged a second time."""
-    return _returned(read_wide(spark, _merged(spark, tables_dir, "silver-replay", merges=2)))
+    return _returned(read_wide(spark, merged_lake(spark, tables_dir, "silver-replay", merges=2)))
 
 
 def wide_rebuilt_after_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -339,14 +339,14 @@ def serving_full(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def serving_after_daily_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The serving table after yesterday's merged rows are appended once."""
-    lake = _merged(spark, tables_dir, "publish-daily", publish=True)
+    lake = merged_lake(spark, tables_dir, "publish-daily", publish=True)
     append_previous_day(spark, lake, DAILY_RUN_DATE, RunLog(spark, lake.logs))
     return _returned(read_published(spark, lake))
 
 
 def serving_after_daily_append_replayed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The serving table after the daily append ran twice for the same run date."""
-    lake = _merged(spark, tables_dir, "publish-replay", publish=True)
+    lake = merged_lake(spark, tables_dir, "publish-replay", publish=True)
     log = RunLog(spark, lake.logs)
     append_previous_day(spark, lake, DAILY_RUN_DATE, log)
     append_previous_day(spark, lake, DAILY_RUN_DATE, log)
@@ -355,30 +355,30 @@ def serving_after_daily_append_replayed(spark: SparkSession, tables_dir: str) ->
 
 def serving_after_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The serving table after a range of merged days is appended."""
-    lake = _merged(spark, tables_dir, "publish-backfill", publish=True)
+    lake = merged_lake(spark, tables_dir, "publish-backfill", publish=True)
     publish_days(spark, lake, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY, RunLog(spark, lake.logs))
     return _returned(read_published(spark, lake))
 
 
 def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Serving table after the full run: raw load, wide rebuild, serving replacement."""
-    lake = _lake(spark, "full-refresh")
+    lake = new_lake(spark, "full-refresh")
     run_full_refresh(spark, FeedFolder(tables_dir), lake)
     return _returned(read_published(spark, lake))
 
 
 def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Serving table after a full run followed by the daily run for the example run date."""
-    lake = _lake(spark, "daily-refresh")
+    lake = new_lake(spark, "daily-refresh")
     feeds = FeedFolder(tables_dir)
     run_full_refresh(spark, feeds, lake)
-    _tolerate_ambiguity(run_daily_refresh, spark, feeds, lake, DAILY_RUN_DATE)
+    tolerate_ambiguity(run_daily_refresh, spark, feeds, lake, DAILY_RUN_DATE)
     return _returned(read_published(spark, lake))
 
 
 def named_table_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wide table by day as its catalog name shows it after a full run, a daily run and a compaction."""
-    lake = _lake(spark, "named-readings")
+    lake = new_lake(spark, "named-readings")
     feeds = FeedFolder(tables_dir)
     stored = f"{lake.root}/readings"
 
@@ -392,7 +392,7 @@ def named_table_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     run_full_refresh(spark, feeds, lake)
     take("full")
-    _tolerate_ambiguity(run_daily_refresh, spark, feeds, lake, DAILY_RUN_DATE)
+    tolerate_ambiguity(run_daily_refresh, spark, feeds, lake, DAILY_RUN_DATE)
     take("daily")
     rewrite_clustered(spark, lake.wide, wide_schema(), DATE, LOCATION, lake.table_name)
     take("compacted")
@@ -401,7 +401,7 @@ def named_table_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every archived log line of a full run, as one text table."""
-    lake = _lake(spark, "run-log")
+    lake = new_lake(spark, "run-log")
     run_full_refresh(spark, FeedFolder(tables_dir), lake)
     return log_table(spark, lake.logs, lake.log_table_name)
 
@@ -411,10 +411,10 @@ def run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _upserted(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     spec = FEEDS[name]
-    lake = _lake(spark, f"upsert-{name}")
+    lake = new_lake(spark, f"upsert-{name}")
     full = _feed(spark, tables_dir, spec)
     write_raw(full if spec.is_fact else distinct_rows(full), lake, spec)
-    _tolerate_ambiguity(upsert_raw, spark, lake, spec, _feed(spark, tables_dir, spec, latest=True))
+    tolerate_ambiguity(upsert_raw, spark, lake, spec, _feed(spark, tables_dir, spec, latest=True))
     return read_raw(spark, lake, spec)
 
 
@@ -450,7 +450,7 @@ def upsert_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streamed_epidemiology_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw epidemiology table after the latest feed's files are streamed into it."""
-    lake = _lake(spark, "stream-upsert")
+    lake = new_lake(spark, "stream-upsert")
     write_raw(_feed(spark, tables_dir, EPIDEMIOLOGY), lake, EPIDEMIOLOGY)
     query = start_feed_upserts(
         spark,
