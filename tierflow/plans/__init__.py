@@ -1,5 +1,6 @@
 """The jobs of the layered pipeline: raw loads, wide-table builds and merges, publishing."""
 
+from tierflow.plans.archive import load_csv_archive
 from tierflow.plans.bronze import bronze_full_load, bronze_incremental_load, raw_table_report, revision_report
 from tierflow.plans.lakehouse import Lakehouse
 from tierflow.plans.preflight import daily_preflight
@@ -15,6 +16,7 @@ __all__ = [
     "daily_refresh",
     "full_refresh",
     "layer_report",
+    "load_csv_archive",
     "publish_daily",
     "publish_days",
     "publish_full",

@@ -8,6 +8,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tierflow.sources.files import read_text, write_text
+
 #: File in a table's folder that lists its columns; Spark skips it when it reads the table.
 COLUMN_LIST = "_columns.json"
 
@@ -23,19 +25,9 @@ def table_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def _column_list(spark: SparkSession, path: str):
-    file = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{COLUMN_LIST}")
-    return file.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), file
-
-
 def keep_columns(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Writes the table's column list into its folder, so that nobody has to look for columns in its files."""
-    files, file = _column_list(spark, path)
-    out = files.create(file, True)
-    try:
-        out.write(bytearray(schema.json().encode()))
-    finally:
-        out.close()
+    write_text(spark, f"{path}/{COLUMN_LIST}", schema.json())
 
 
 def stored_columns(spark: SparkSession, path: str) -> T.StructType:
@@ -43,13 +35,8 @@ def stored_columns(spark: SparkSession, path: str) -> T.StructType:
 
     Tables written by other tools have no column list; there every file is asked once.
     """
-    files, file = _column_list(spark, path)
-    if files.exists(file):
-        source = files.open(file)
-        try:
-            return T.StructType.fromJson(json.loads(bytes(source.readAllBytes())))
-        finally:
-            source.close()
+    if listed := read_text(spark, f"{path}/{COLUMN_LIST}"):
+        return T.StructType.fromJson(json.loads(listed))
     try:
         return spark.read.option("mergeSchema", True).parquet(path).schema
     except AnalysisException as error:
