@@ -54,10 +54,21 @@ def shingle_hashes(codes: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def compact_windows(hashes: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
+def has_repeats(hashes: np.ndarray) -> bool:
+    ordered = np.sort(hashes)
+    return bool((ordered[1:] == ordered[:-1]).any())
+
+
+def among(hashes: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Which of ``hashes`` are in the sorted array ``others``."""
+    if not len(others):
+        return np.zeros(len(hashes), bool)
+    return others[np.searchsorted(others, hashes).clip(max=len(others) - 1)] == hashes
+
+
+def compact_windows(hashes: np.ndarray, least: int, repeats: bool) -> Iterator[tuple[int, int, int]]:
     """(Position of the least hash, start, end) of every window with at least ``least`` positions."""
     pending = [(0, len(hashes))] if len(hashes) >= least else []
-    repeats = bool(pending) and len(np.unique(hashes)) < len(hashes)
     while pending:
         start, end = pending.pop()
         part = hashes[start:end]
@@ -83,10 +94,11 @@ def _windows(docs: DataFrame, min_words: int) -> DataFrame:
             source, keys, starts, ends = [], [], [], []
             for i, text in enumerate(rows.column(1)):
                 shingles = shingle_hashes(word_codes(text.as_py()))
+                repeats = has_repeats(shingles)  # each function keeps different shingles apart
                 for k in range(FUNCTIONS):
                     hashes = (shingles ^ _SEEDS[k]) * _ODD
                     found: dict[int, tuple[int, int]] = {}
-                    for at, start, end in compact_windows(hashes, least):
+                    for at, start, end in compact_windows(hashes, least, repeats):
                         first, last = found.get(key := int(hashes[at]), (start, end))
                         found[key] = min(first, start), max(last, end)
                     source += [i] * len(found)
@@ -108,7 +120,7 @@ def _windows(docs: DataFrame, min_words: int) -> DataFrame:
 
 def common_runs(shingles: np.ndarray, others: np.ndarray, min_words: int) -> list[tuple[int, int]]:
     """Word ranges of at least ``min_words`` whose shingles, but for a ninth at most, are among ``others``."""
-    common = np.concatenate([[False], np.isin(shingles, others), [False]])
+    common = np.concatenate([[False], among(shingles, others), [False]])
     edges = np.flatnonzero(common[1:] != common[:-1]).reshape(-1, 2)
     runs, current, matched = [], None, 0
     for start, end in edges.tolist():
@@ -130,7 +142,7 @@ def runs_to_look_up(shingles: np.ndarray, others: np.ndarray, least: int) -> np.
     """
     if len(shingles) < least:
         return np.zeros(0, np.uint64)
-    known = np.isin(shingles, others)
+    known = among(shingles, others)
     # The last bit tells whether the others have the shingle, so each run's minimum tells it, too.
     lowest, width = ((shingles ^ _SEEDS[0]) * _ODD) >> np.uint64(1) << np.uint64(1) | known, 1
     while width < least:
@@ -213,7 +225,7 @@ def _compared(pairs: DataFrame, coded: DataFrame, min_words: int) -> DataFrame:
             for i in range(rows.num_rows):
                 _, source_id, begin, more, codes, source_codes = (column[i].as_py() for column in rows.columns)
                 if source_id != last:
-                    last, others = source_id, np.unique(shingle_hashes(np.frombuffer(source_codes, "<u2")))
+                    last, others = source_id, np.sort(shingle_hashes(np.frombuffer(source_codes, "<u2")))
                 shingles = shingle_hashes(np.frombuffer(codes, "<u2"))
                 for start, end in common_runs(shingles, others, min_words):
                     source.append(i)
