@@ -66,9 +66,14 @@ def among(hashes: np.ndarray, others: np.ndarray) -> np.ndarray:
     return others[np.searchsorted(others, hashes).clip(max=len(others) - 1)] == hashes
 
 
-def compact_windows(hashes: np.ndarray, least: int, repeats: bool) -> Iterator[tuple[int, int, int]]:
-    """(Position of the least hash, start, end) of every window with at least ``least`` positions."""
+def compact_windows(hashes: np.ndarray, least: int, repeats: bool | None = None) -> Iterator[tuple[int, int, int]]:
+    """(Position of the least hash, start, end) of every window with at least ``least`` positions.
+
+    ``repeats`` tells whether some hash comes twice, where that is known already.
+    """
     pending = [(0, len(hashes))] if len(hashes) >= least else []
+    if repeats is None:
+        repeats = has_repeats(hashes)
     while pending:
         start, end = pending.pop()
         part = hashes[start:end]
