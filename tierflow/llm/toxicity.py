@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -102,8 +103,10 @@ class Landmarks:
         if len(known):
             of = of[known]
             starts = np.flatnonzero(np.r_[True, of[1:] != of[:-1]])
-            found[of[starts]] = np.add.reduceat(self._weights[at[known]] * weight[known, None], starts, axis=0)
-        return np.where(found >= LEAST_ALIKE, found, 0) ** 3  # a polynomial of the kernel: half-alike words count little
+            shares = np.add.reduceat(self._weights[at[known]] * weight[known, None], starts, axis=0)
+            shares[shares < LEAST_ALIKE] = 0
+            found[of[starts]] = shares * shares * shares  # a polynomial of the kernel: half-alike words count little
+        return found
 
 
 class Model(NamedTuple):
@@ -114,29 +117,37 @@ class Model(NamedTuple):
     document: tuple[float, ...] = ()
 
 
-class WordScores(dict):
-    """How toxic each word is; words are scored when first met and forgotten when there are too many."""
+class WordScores:
+    """How toxic words are; they are scored when first met and forgotten when there are too many.
+
+    ``toxic`` has the words that score more than LEAST_SCORE, and by how much.
+    """
 
     def __init__(self, model: Model):
+        self._known: set[str] = set()
+        self.toxic: dict[str, float] = {}
         self._landmarks, self._weights = Landmarks(model.landmarks), np.array(model.weights, np.float32)
 
     def learn(self, words: set[str]) -> None:
-        if len(self) > _REMEMBERED:
-            self.clear()
-            new = list(words)
-        else:
-            new = [word for word in words if word not in self]
+        if len(self._known) > _REMEMBERED:
+            self._known.clear()
+            self.toxic.clear()
+        new = list(words - self._known)
+        self._known.update(new)
         for at in range(0, len(new), _BATCH):
             batch = new[at : at + _BATCH]
             pieces = [pieces_of(word) for word in batch]
             scores = self._landmarks.alike([piece for found in pieces for piece in found]) @ self._weights
             starts = np.cumsum([0] + [len(found) for found in pieces[:-1]])
-            self.update(zip(batch, np.maximum.reduceat(scores, starts).tolist()))
+            best = np.maximum.reduceat(scores, starts) - LEAST_SCORE
+            self.toxic.update((batch[i], float(best[i])) for i in np.flatnonzero(best > 0))
 
 
 def pieces_of(word: str) -> list[str]:
     """A word without marks; very long ones in overlapping pieces."""
-    letters = _MARKS.sub("", word)
+    letters = word if word.isalnum() else _MARKS.sub("", word)
+    if len(letters) <= _PIECE:
+        return [letters]
     return [letters[at : at + _PIECE] for at in range(0, max(len(letters) - _PIECE // 2, 1), _PIECE // 2)]
 
 
@@ -148,7 +159,7 @@ def word_scores(model: Model) -> WordScores:
 
 def document_features(words: list[list[str]], scores: WordScores) -> list[float]:
     """The most toxic of a document's sentences, all of them together, and how much of the text they make up."""
-    toxic = {word: score - LEAST_SCORE for word in set().union(*words) if (score := scores[word]) > LEAST_SCORE}
+    toxic = {word: scores.toxic[word] for word in scores.toxic.keys() & set().union(*words)}
     found = [sum(toxic[word] for word in toxic.keys() & sentence) for sentence in words] if toxic else []
     total, n = sum(found), sum(map(len, words))
     return [max(found, default=0.0), np.log(0.05 + total), np.log1p(n), 50 * total / (n + 20)]
@@ -247,7 +258,7 @@ def _featured(model: Model):
             found = []
             for at in range(0, rows.num_rows, _TEXTS):
                 texts = [sentences(text) for text in rows.column(0).slice(at, _TEXTS).to_pylist()]
-                scores.learn({word for text in texts for sentence in text for word in sentence})
+                scores.learn(set().union(*chain.from_iterable(texts)))
                 found += [document_features(text, scores) for text in texts]
             yield pa.RecordBatch.from_arrays([*rows.columns[1:], pa.array(found, pa.list_(pa.float64()))], [*rows.schema.names[1:], "features"])
 
