@@ -30,6 +30,8 @@ FAST = {
     "project_by_header": workloads.vaccinations_from_batch,
     "weekly_situation": workloads.weekly_situation,
     "mobility_case_lag": workloads.mobility_case_lag,
+    "outbreak_waves": workloads.outbreak_waves,
+    "reporting_delay": workloads.reporting_delay,
 }
 STORED = {
     "upsert_epidemiology": workloads.upsert_epidemiology,

@@ -1,4 +1,4 @@
-"""Analyses across the fact feeds: weekly situation by place, and the lag from mobility to cases."""
+"""Analyses across the fact feeds: weekly situation, lag from mobility to cases, waves of infection, late reports."""
 
 from __future__ import annotations
 
@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tierflow.specs import DATE, LOCATION
 
 MAX_LAG_DAYS = 28
+#: A wave lasts while a place has this many new cases a week per 100,000 people.
+WAVE_RATE = 50
+WEEK_DAYS = 7
 
 
 def _keyed(fact: DataFrame) -> DataFrame:
@@ -66,3 +69,80 @@ def mobility_case_lag(epidemiology: DataFrame, mobility: DataFrame) -> DataFrame
     )
     strength = Window.partitionBy(LOCATION).orderBy(F.abs("correlation").desc_nulls_last(), "lag_days")
     return lags.withColumn("strongest", (F.row_number().over(strength) == 1) & F.col("correlation").isNotNull())
+
+
+def outbreak_waves(epidemiology: DataFrame, hospitalizations: DataFrame, demographics: DataFrame) -> DataFrame:
+    """One row per place and wave: the longest unbroken runs of days whose weekly rate is ``WAVE_RATE`` or more.
+
+    A day's rate is the new cases of that day and the six before per 100,000 people of the place's
+    largest known population; days without a row count as 0, and so do NULLs.  Places without a
+    population are left out.  All rows of a day are summed up before days are compared, so the
+    windows see one row for each place and day, however many a place reports.
+    """
+    people = demographics.where("population > 0").groupBy(LOCATION).agg(F.max("population").alias("people"))
+    cases = _keyed(epidemiology).groupBy(LOCATION, DATE).agg(
+        F.coalesce(F.sum("new_confirmed"), F.lit(0)).alias("confirmed"), F.coalesce(F.sum("new_deceased"), F.lit(0)).alias("deceased")
+    )
+    patients = _keyed(hospitalizations).groupBy(LOCATION, DATE).agg(F.sum("current_hospitalized_patients").alias("patients"))
+    by_day = Window.partitionBy(LOCATION).orderBy(DATE)
+    # A row counts for six more days, so the missing ones among them are added.
+    last = F.least(F.date_add(DATE, WEEK_DAYS - 1), F.date_sub(F.lead(DATE).over(by_day), 1))
+    days = cases.join(people, LOCATION).withColumn("last", last).withColumn("day", F.explode(F.sequence(DATE, "last")))
+    reported = lambda column: F.when(F.col("day") == F.col(DATE), F.col(column)).otherwise(0).alias(column)
+    week = Window.partitionBy(LOCATION).orderBy(F.unix_date(DATE)).rangeBetween(1 - WEEK_DAYS, 0)
+    high = (
+        days.select(LOCATION, "people", reported("confirmed"), reported("deceased"), F.col("day").alias(DATE))
+        .withColumn("rate", F.sum("confirmed").over(week) * F.lit(100000.0) / F.col("people"))
+        .where(F.col("rate") >= WAVE_RATE)
+        .withColumn("wave", F.unix_date(DATE) - F.row_number().over(by_day))
+    )
+    return (
+        high.join(patients, [LOCATION, DATE], "left")
+        .groupBy(LOCATION, "wave")
+        .agg(
+            F.min(DATE).alias("first_day"),
+            F.max(DATE).alias("last_day"),
+            F.max_by(DATE, F.struct("rate", -F.unix_date(DATE))).alias("peak_day"),
+            F.max("rate").alias("peak_rate"),
+            F.sum("confirmed").alias("confirmed"),
+            F.sum("deceased").alias("deceased"),
+            F.max("patients").alias("hospital_peak"),
+        )
+        .drop("wave")
+    )
+
+
+def reporting_delay(landed: DataFrame) -> DataFrame:
+    """How each day's case total changed from one landed file (``landed_on``) to the next.
+
+    A place's value for a day is that of the newest file so far that has one, the largest if the file
+    has several.  Each value is turned into its change against the one before; the changes are
+    summed up by day and file, so only that small table is carried on to files without the day.
+    """
+    usable = landed.where(F.col(DATE).isNotNull() & F.col(LOCATION).isNotNull() & F.col("new_confirmed").isNotNull())
+    known = usable.groupBy(DATE, LOCATION, "landed_on").agg(F.max("new_confirmed").cast("double").alias("value"))
+    before = F.lag("value").over(Window.partitionBy(DATE, LOCATION).orderBy("landed_on"))
+    changes = (
+        known.withColumn("before", before)
+        .groupBy(DATE, "landed_on")
+        .agg(
+            F.count_if(F.col("before").isNull()).alias("added"),
+            F.count_if(F.col("value") != F.col("before")).alias("revised"),
+            F.sum(F.col("value") - F.coalesce("before", F.lit(0.0))).alias("change"),
+        )
+    )
+    by_file = Window.partitionBy(DATE).orderBy("landed_on")
+    files = landed.agg(F.array_sort(F.collect_set("landed_on"))).scalar()
+    until = F.lead("landed_on").over(by_file)
+    return (
+        changes.select("*", F.sum("added").over(by_file).alias("places"), F.sum("change").over(by_file).alias("confirmed"), until.alias("until"))
+        .withColumn("files", files)
+        .withColumn("file", F.explode(F.filter("files", lambda f: (f >= F.col("landed_on")) & F.coalesce(f < F.col("until"), F.lit(True)))))
+        .select(
+            DATE,
+            F.col("file").alias("landed_on"),
+            "places",
+            "confirmed",
+            *(F.when(F.col("file") == F.col("landed_on"), F.col(c)).otherwise(0).alias(f"{c}_places") for c in ("added", "revised")),
+        )
+    )

@@ -4,7 +4,7 @@ from tierflow.plans.archive import load_csv_archive
 from tierflow.plans.bronze import bronze_full_load, bronze_incremental_load, raw_table_report, revision_report
 from tierflow.plans.lakehouse import Lakehouse
 from tierflow.plans.preflight import daily_preflight
-from tierflow.plans.publish import publish_daily, publish_days, publish_full
+from tierflow.plans.publish import publish_daily, publish_days, publish_full, repair_serving
 from tierflow.plans.refresh import daily_refresh, full_refresh, layer_report
 from tierflow.plans.silver import read_wide, silver_full_build, silver_incremental_merge
 
@@ -22,6 +22,7 @@ __all__ = [
     "publish_full",
     "raw_table_report",
     "read_wide",
+    "repair_serving",
     "revision_report",
     "silver_full_build",
     "silver_incremental_merge",

@@ -374,6 +374,37 @@ FROM lags
 """
 
 
+OUTBREAK_WAVES = f"""
+WITH cases AS (SELECT location_key, date, sum(new_confirmed) AS confirmed, sum(new_deceased) AS deceased FROM {_keyed(EPIDEMIOLOGY)} GROUP BY ALL),
+patients AS (SELECT location_key, date, sum(current_hospitalized_patients) AS patients FROM {_keyed(FEEDS["hospitalizations"])} GROUP BY ALL),
+people AS (SELECT location_key, max(population) AS people FROM demographics WHERE population > 0 GROUP BY ALL),
+days AS (SELECT DISTINCT location_key, date + CAST(later AS INTEGER) AS date FROM cases CROSS JOIN range(0, 7) AS week(later)),
+rates AS (
+  SELECT d.location_key, d.date, coalesce(sum(c.confirmed), 0) * 100000.0::DOUBLE / people AS rate FROM days d JOIN people USING (location_key)
+  JOIN cases c ON c.location_key = d.location_key AND c.date BETWEEN d.date - 6 AND d.date GROUP BY d.location_key, d.date, people),
+high AS (
+  SELECT *, date - CAST(row_number() OVER (PARTITION BY location_key ORDER BY date) AS INTEGER) AS wave FROM rates WHERE rate >= 50)
+SELECT location_key, min(date) AS first_day, max(date) AS last_day, arg_max(date, (rate, -epoch(date))) AS peak_day, max(rate) AS peak_rate,
+       CAST(coalesce(sum(confirmed), 0) AS BIGINT) AS confirmed, CAST(coalesce(sum(deceased), 0) AS BIGINT) AS deceased,
+       CAST(max(patients) AS BIGINT) AS hospital_peak
+FROM high LEFT JOIN cases USING (location_key, date) LEFT JOIN patients USING (location_key, date) GROUP BY location_key, wave
+"""
+
+REPORTING_DELAY = f"""
+WITH files AS (SELECT DISTINCT landed_on FROM epidemiology_landed),
+held AS (
+  SELECT date, location_key, landed_on, max(new_confirmed) AS value
+  FROM (SELECT * REPLACE ({parse_date("date")} AS date) FROM epidemiology_landed)
+  WHERE date IS NOT NULL AND location_key IS NOT NULL AND new_confirmed IS NOT NULL GROUP BY ALL),
+known AS (
+  SELECT date, location_key, files.landed_on, arg_max(value, held.landed_on) AS value,
+         arg_max(value, held.landed_on) FILTER (WHERE held.landed_on < files.landed_on) AS before
+  FROM held JOIN files ON held.landed_on <= files.landed_on GROUP BY ALL)
+SELECT date, landed_on, count(*) AS places, sum(value) AS confirmed, count(*) FILTER (WHERE before IS NULL) AS added_places,
+       count(*) FILTER (WHERE value != before) AS revised_places
+FROM known GROUP BY ALL
+"""
+
 # --- checks, comparisons and repairs -----------------------------------------------------
 
 
@@ -449,6 +480,15 @@ RECOVERED_DAILY_RUN = _DAILY_RUN + "\n" + " UNION ALL ".join(
     + [_layers("stopped", _AFTER_ONE_RUN, "w_all", "w_all"), _layers("rerun", _AFTER_ONE_RUN, "wm1", "served")]
 )
 
+SERVING_DIFFERENCES = _with(_wide_merges(1)) + f""",
+w AS (SELECT {_cols(wide_columns())} FROM wm1),
+s AS (SELECT {_cols(wide_columns())} FROM w_all UNION ALL FROM w WHERE {_DAY} UNION ALL FROM w WHERE {_DAY}),
+days AS (SELECT date FROM (FROM s EXCEPT ALL FROM w) UNION SELECT date FROM (FROM w EXCEPT ALL FROM s)),
+other AS (SELECT date FROM (FROM s EXCEPT FROM w) UNION SELECT date FROM (FROM w EXCEPT FROM s)),
+counted AS (SELECT date, (SELECT count(*) FROM s WHERE s.date = days.date) AS serving_rows, (SELECT count(*) FROM w WHERE w.date = days.date) AS wide_rows FROM days)
+SELECT *, CASE WHEN serving_rows = 0 THEN 'unsent' WHEN date IN (FROM other) THEN 'revised' ELSE 'repeated' END AS finding FROM counted
+"""
+
 # Job name -> SQL computing its expected result.
 _BY_JOB = {
     "cast_date": PARSED_EPIDEMIOLOGY,
@@ -494,6 +534,9 @@ _BY_JOB = {
     "upsert_health": UPSERTED_HEALTH,
     "weekly_situation": WEEKLY_SITUATION,
     "mobility_case_lag": MOBILITY_CASE_LAG,
+    "outbreak_waves": OUTBREAK_WAVES,
+    "reporting_delay": REPORTING_DELAY,
+    "serving_repair": SERVING_DIFFERENCES,
     "daily_preflight": PREFLIGHT_OF_DAILY_RUN,
     "wide_reconciliation": WIDE_DIFFERENCES,
     "revision_report": REVISIONS_OF_DAILY_LOAD,

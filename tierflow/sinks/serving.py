@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierflow.sinks.tables import Check, append_partitioned, overwrite_partitioned
+from tierflow.sinks.tables import Check, append_partitioned, overwrite_partitioned, replace_partitions
 from tierflow.sources.tables import table_scan
 
 # Storage-only column: the first day of the row's month.  Readers never see it.
@@ -34,7 +37,22 @@ def append_serving(df: DataFrame, path: str, date_col: str, cluster_by: str) ->
     return append_partitioned(_with_month(df, date_col), path, MONTH, cluster_by)
 
 
+def replace_serving_days(df: DataFrame, path: str, date_col: str, cluster_by: str, days: Sequence[dt.date]) -> int:
+    """Replace the rows of ``days`` in the serving table by ``df``'s rows of those days.
+
+    Only the months that hold them are rewritten; other days there keep their rows.  Returns rows written.
+    """
+    months = sorted({day.replace(day=1) for day in days})
+    replaced = F.col(date_col).isin(list(days))
+    rest = _stored(df.sparkSession, path, df.schema).where(F.col(MONTH).isin(months) & ~replaced)
+    rows = rest.unionByName(_with_month(df.where(replaced), date_col))
+    return replace_partitions(rows, path, MONTH, cluster_by, emptied=months)
+
+
+def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return table_scan(spark, path, T.StructType([*schema.fields, T.StructField(MONTH, T.DateType())]))
+
+
 def read_serving(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The serving table with ``schema``'s columns; the month column is not returned."""
-    full = T.StructType(list(schema.fields) + [T.StructField(MONTH, T.DateType())])
-    return table_scan(spark, path, full).select(*schema.fieldNames())
+    return _stored(spark, path, schema).select(*schema.fieldNames())

@@ -13,7 +13,7 @@ rows and may add a condition that raises, which stops the write and keeps the ol
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -83,15 +83,22 @@ def overwrite_partitioned(
 
 
 def replace_partitions(
-    df: DataFrame, path: str, partition_col: str, cluster_by: str | None = None, check: Check | None = None
+    df: DataFrame, path: str, partition_col: str, cluster_by: str | None = None, check: Check | None = None, emptied: Iterable[object] = ()
 ) -> int:
     """Rewrite only the partitions that ``df`` has rows for; the others stay untouched.
 
+    Partitions whose value is among ``emptied`` are replaced even if ``df`` has no row for them.
     Safe when ``df`` reads the partitions it replaces.  If one of them cannot be swapped in, all
     old ones return.  Returns rows written.
     """
+
+    def swap(folder: TableFolder, new: str) -> None:
+        for value in emptied:
+            folder.make(f"{new}/{partition_col}={value}")
+        swap_partitions(folder, new)
+
     spark, known = df.sparkSession, stored_columns(df.sparkSession, path)
-    rows = _write_beside(_clustered(df, partition_col, cluster_by), path, partition_col, check, swap_partitions)
+    rows = _write_beside(_clustered(df, partition_col, cluster_by), path, partition_col, check, swap)
     if not set(df.columns) <= set(known.fieldNames()):
         keep_columns(spark, path, T.StructType([*known.fields, *(f for f in df.schema.fields if f.name not in known.fieldNames())]))
     return rows

@@ -18,6 +18,8 @@ from tierflow.operators.dedup import distinct_row_count, distinct_rows, row_coun
 from tierflow.operators.filters import preview_rows, previous_day, project_by_header, recent_days
 from tierflow.operators.joins import attach_fact, attach_profile, build_profile, denormalize
 from tierflow.operators.reports import mobility_case_lag as case_lag
+from tierflow.operators.reports import outbreak_waves as waves
+from tierflow.operators.reports import reporting_delay as delay
 from tierflow.operators.reports import weekly_situation as situation
 from tierflow.operators.upsert import AmbiguousMatchError
 from tierflow.plans.bronze import (
@@ -188,6 +190,16 @@ def mobility_case_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return case_lag(_feed(spark, tables_dir, EPIDEMIOLOGY), _feed(spark, tables_dir, MOBILITY))
 
 
+def outbreak_waves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each place's waves of infection began, peaked and ended, and what they cost."""
+    return waves(*(_feed(spark, tables_dir, spec) for spec in (EPIDEMIOLOGY, HOSPITALIZATIONS, DEMOGRAPHICS)))
+
+
+def reporting_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each day's case total changed from one landed epidemiology file to the next."""
+    return delay(read_feed(spark, FeedFolder(tables_dir).path("epidemiology_landed"), EPIDEMIOLOGY))
+
+
 # --- storage operators ------------------------------------------------------------------
 
 
@@ -326,37 +338,50 @@ def wide_after_merge_replayed(spark: SparkSession, tables_dir: str) -> DataFrame
 def wide_rebuilt_after_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wide table rebuilt from the raw tables after the daily raw load."""
     lake = _raw_after_daily_load(spark, tables_dir, "silver-rebuild")
-    build_wide(spark, lake, RunLog(spark, lake.logs))
+    log = RunLog(spark, lake.logs)
+    build_wide(spark, lake, log)
+    log.archive()
     return _returned(read_wide(spark, lake))
 
 
 def serving_full(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The serving table after it is replaced by the whole wide table."""
     lake = _stored_wide(spark, tables_dir, "publish-full")
-    replace_serving(spark, lake, RunLog(spark, lake.logs))
+    log = RunLog(spark, lake.logs)
+    replace_serving(spark, lake, log)
+    log.archive()
     return _returned(read_published(spark, lake))
 
 
 def serving_after_daily_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The serving table after yesterday's merged rows are appended once."""
     lake = merged_lake(spark, tables_dir, "publish-daily", publish=True)
-    append_previous_day(spark, lake, DAILY_RUN_DATE, RunLog(spark, lake.logs))
+    log = RunLog(spark, lake.logs)
+    append_previous_day(spark, lake, DAILY_RUN_DATE, log)
+    log.archive()
     return _returned(read_published(spark, lake))
 
 
-def serving_after_daily_append_replayed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The serving table after the daily append ran twice for the same run date."""
-    lake = merged_lake(spark, tables_dir, "publish-replay", publish=True)
+def twice_appended_lake(spark: SparkSession, tables_dir: str, label: str) -> Lakehouse:
+    lake = merged_lake(spark, tables_dir, label, publish=True)
     log = RunLog(spark, lake.logs)
     append_previous_day(spark, lake, DAILY_RUN_DATE, log)
     append_previous_day(spark, lake, DAILY_RUN_DATE, log)
-    return _returned(read_published(spark, lake))
+    log.archive()
+    return lake
+
+
+def serving_after_daily_append_replayed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The serving table after the daily append ran twice for the same run date."""
+    return _returned(read_published(spark, twice_appended_lake(spark, tables_dir, "publish-replay")))
 
 
 def serving_after_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The serving table after a range of merged days is appended."""
     lake = merged_lake(spark, tables_dir, "publish-backfill", publish=True)
-    publish_days(spark, lake, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY, RunLog(spark, lake.logs))
+    log = RunLog(spark, lake.logs)
+    publish_days(spark, lake, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY, log)
+    log.archive()
     return _returned(read_published(spark, lake))
 
 
