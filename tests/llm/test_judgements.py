@@ -1,9 +1,11 @@
+import hashlib
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from tierflow.llm import fingerprints, personal_data, quality, url_trust
+from tierflow.llm import fingerprints, personal_data, quality, queries, url_trust
 from tierflow.llm.url_trust import Rule
 
 
@@ -34,6 +36,26 @@ def test_next_row_follows_the_ids_and_wraps(spark, monkeypatch):
     assert found == {a: f"t{b}" for a, b in zip(ids, ids[1:] + ids[:1])}
 
 
+def test_fingerprints_of_edited_texts_equal_a_plain_version(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(fingerprints, "NEIGHBOURHOOD", 3)
+    rng = random.Random(2)
+    texts = [None, "", " ", "é" * 9, *(" ".join(rng.choices("abcdefghij", k=n)) for n in (3, 4, 5, 900, 901, 20_000))]
+    rows = [(7 * i, text, "x") for i, text in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, next string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in queries.document_fingerprints(spark, str(tmp_path)).collect()}
+    likeness = lambda a, b: len(a & b) / len(a | b) if a | b else 1.0
+    for i, text in enumerate(text or "" for text in texts):
+        following = texts[(i + 1) % len(texts)] or ""
+        edited = text[: len(text) - len(text) // 2] + following[: len(text) // 2]
+        row = found[7 * i]
+        assert (row.n_chars, row.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        if len(text) > 1_000:
+            assert row.near_edited == pytest.approx(likeness(shingles(text), shingles(edited)), abs=0.06)
+    assert len(found) == len(texts) and found[0].fingerprint == found[7].fingerprint == ""
+    spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/none/documents.parquet")
+    assert queries.document_fingerprints(spark, f"{tmp_path}/none").count() == 0
+
+
 # Invented addresses and numbers.
 PRIVATE = [
     None,

@@ -10,8 +10,10 @@ from tierflow.llm.tables import whole_text
 SHINGLE_WORDS = 5
 #: One shingle in so many is kept.
 SCALE = 8
-#: Documents that lie together while neighbours are looked up.
-NEIGHBOURHOOD = 400
+#: Documents that lie together while neighbours are looked up ...
+NEIGHBOURHOOD = 1_000
+#: ... unless that makes more ranges than this; then each is longer and sorted on disk.
+MOST_RANGES = 10_000
 
 
 def sketch(text: Column) -> Column:
@@ -61,30 +63,31 @@ def with_next(docs: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
     """Adds ``next``: a struct of ``columns`` of the row with the next larger id; after the last comes the first.
 
     Ids are cut into ranges of about equal numbers of rows, and each range is ordered by itself;
-    its last row is followed by the first of the next range.  Null ids come first, and rows
-    with equal ids in the order of ``columns``.
+    its last row is followed by the first of the next range.  Only the ranges' first ids, a bounded
+    number, pass through the driver.  Null ids come first, and rows with equal ids in the
+    order of ``columns``.
     """
     ids = docs.select(id_col)
-    ranges = max(1, ids.count() // NEIGHBOURHOOD)
     starts = [
         row.start
         for row in ids.where(F.col(id_col).isNotNull())
-        .repartitionByRange(ranges, id_col)
+        .repartitionByRange(min(ids.count() // NEIGHBOURHOOD + 1, MOST_RANGES), id_col)
         .groupBy(F.spark_partition_id())
         .agg(F.min(id_col).alias("start"))
         .select("start")
         .sort("start")
         .collect()
     ]
-    placed = docs.withColumn("range", _place(F.col(id_col), starts))
+    placed = docs.withColumn("range", F.greatest(_place(F.col(id_col), starts), F.lit(1)))
     order = [F.col(id_col), *columns]
     opening = placed.where(F.col(id_col).isNull() | F.col(id_col).isin(starts))
     firsts = opening.groupBy("range").agg(F.min_by(F.struct(*columns), F.struct(*order)).alias("first"))
-    before = F.when(F.col("range") == F.min("range").over(Window.partitionBy()), len(starts)).otherwise(F.col("range") - 1)
+    before = F.when(F.col("range") == 1, max(len(starts), 1)).otherwise(F.col("range") - 1)
     upcoming = F.lead(F.struct(*columns)).over(Window.partitionBy("range").orderBy(*order))
+    # The rows already lie by range, so merging moves only the first ones, and none is broadcast.
     return (
         placed.withColumn("next", upcoming)
-        .join(firsts.select(before.alias("range"), "first"), "range", "left")
+        .join(firsts.select(before.alias("range"), "first").hint("merge"), "range", "left")
         .withColumn("next", F.coalesce("next", "first"))
         .drop("range", "first")
     )
