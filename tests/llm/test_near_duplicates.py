@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from tierflow.llm import embeddings, passages, simhash
 from tierflow.llm.components import connected_components
@@ -61,6 +62,18 @@ def test_embedding_links_equal_those_of_all_pairs(spark):
     assert all(r.kept == (i == r.component_id) for i, r in found.items())
 
 
+@pytest.mark.parametrize("vectors", [1_000, 50_000, 100_000_000])
+def test_vectors_at_the_least_cosine_share_a_filter_in_tables_of_any_size(vectors):
+    rng = np.random.default_rng(5)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    a, other = unit(rng.standard_normal((1_000, 64))), rng.standard_normal((1_000, 64))
+    b = 0.98 * a + np.sqrt(1 - 0.98**2) * unit(other - (other * a).sum(1, keepdims=True) * a)
+    codes = embeddings.filter_codes(64, embeddings.codes_for(vectors))
+    passed = [embeddings.filters_of(x, *codes) for x in (a, b)]
+    assert sum(not set(x).isdisjoint(y) for x, y in zip(*passed)) >= 990
+    assert sum(map(len, passed[0])) < 40 * len(a)
+
+
 def test_shared_passages_are_found_and_cut_from_later_documents(spark):
     rng = random.Random(6)
     prose = lambda n: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -13,23 +15,33 @@ from tierflow.llm.components import connected_components
 from tierflow.llm.tables import settled
 
 #: A filter direction joins one code vector for each block of dimensions.
-BLOCKS, CODES = 4, 16
-#: A vector passes the filters whose product with it is this many standard deviations above 0.
-CAP = 3.4
+BLOCKS = 4
+#: There are about as many filters as vectors, so that a filter holds as many in a large table as in a
+#: small one; a block has at least this many code vectors.
+LEAST_CODES = 16
+#: A random vector passes this many filters on average: those whose product with it is high enough ...
+MEAN_FILTERS = 22
 #: ... and at least this many of its nearest ones.
-LEAST_FILTERS = 12
+LEAST_FILTERS = 20
 #: Rows of one filter that are compared with each other at once.
 BLOCK_ROWS = 2_000
 #: Rows that one task compares, over all its filters.
 TASK_ROWS = 40_000
+#: Sums over half the blocks that are held in memory at once.
+HELD_SUMS = 1 << 21
 
 
-def filter_codes(dimensions: int, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
+def codes_for(vectors: int) -> int:
+    """Code vectors of a block that give about one filter for each of ``vectors``."""
+    return max(LEAST_CODES, math.ceil(vectors ** (1 / BLOCKS)))
+
+
+def filter_codes(dimensions: int, codes: int, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
     """A random rotation, and the unit code vectors of each block of rotated dimensions."""
     rng = np.random.default_rng(seed)
     width = -(-dimensions // BLOCKS)
     rotation = np.linalg.qr(rng.standard_normal((width * BLOCKS, width * BLOCKS)))[0][:dimensions]
-    codes = rng.standard_normal((BLOCKS, CODES, width))
+    codes = rng.standard_normal((BLOCKS, codes, width))
     return rotation, codes / np.linalg.norm(codes, axis=2, keepdims=True) / np.sqrt(BLOCKS)
 
 
@@ -39,11 +51,17 @@ def filters_of(unit: np.ndarray, rotation: np.ndarray, codes: np.ndarray) -> lis
     The products with the first and the second half of the blocks are listed once; only first
     halves that can still reach the cap are combined with second ones.
     """
+    at_once = max(1, HELD_SUMS // codes.shape[1] ** (BLOCKS // 2))
+    return [found for at in range(0, len(unit), at_once) for found in _filters_of(unit[at : at + at_once], rotation, codes)]
+
+
+def _filters_of(unit: np.ndarray, rotation: np.ndarray, codes: np.ndarray) -> list[np.ndarray]:
     turned = (unit @ rotation).reshape(len(unit), BLOCKS, -1)
     scores = np.einsum("nbw,bcw->nbc", turned, codes)
     half = BLOCKS // 2
     first, second = _sums(scores[:, :half]), _sums(scores[:, half:])
-    cap = CAP / np.sqrt(rotation.shape[1])
+    # A random vector's products are nearly normal, with this standard deviation.
+    cap = NormalDist().inv_cdf(1 - MEAN_FILTERS / codes.shape[1] ** BLOCKS) / np.sqrt(rotation.shape[1])
     found = []
     for a, b in zip(first, second):
         rows = np.flatnonzero(a >= cap - b.max())
@@ -109,7 +127,12 @@ def near_duplicates(
 
 def _compared(classes: DataFrame, min_cosine: float) -> DataFrame:
     """(node, links, least): links found in one block, and the least node it hangs together with there."""
-    filtered = settled(classes.mapInPandas(_filtered, "node long, label string, vector array<double>, copies long, filters array<int>"))
+    codes = codes_for(classes.count())
+
+    def passing(arrivals: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _filtered(arrivals, codes)
+
+    filtered = settled(classes.mapInPandas(passing, "node long, label string, vector array<double>, copies long, filters array<long>"))
     members = filtered.select("*", F.explode("filters").alias("filter"))
     sizes = members.groupBy("label", "filter").count().where("count > 1")
     blocks = F.ceil(F.col("count") / BLOCK_ROWS).cast("int")
@@ -134,13 +157,13 @@ def _compared(classes: DataFrame, min_cosine: float) -> DataFrame:
     return dealt.groupBy("task").applyInPandas(compare, "node long, links long, least long")
 
 
-def _filtered(arrivals: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _filtered(arrivals: Iterator[pd.DataFrame], codes: int) -> Iterator[pd.DataFrame]:
     for rows in arrivals:
         for width, same in rows.groupby(rows["vector"].str.len()):
             unit = np.stack(same["vector"].to_numpy()).astype(np.float64)
             unit /= np.abs(unit).max(axis=1, keepdims=True)  # keeps squares within range
             unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-            filters = filters_of(unit, *filter_codes(width))
+            filters = filters_of(unit, *filter_codes(width, codes))
             yield same.assign(label=same["label"].astype(str) + f"/{width}", vector=list(unit), filters=filters)
 
 
