@@ -16,13 +16,13 @@ from tierflow.llm.tables import settled
 
 #: A filter direction joins one code vector for each block of dimensions.
 BLOCKS = 4
-#: There are about as many filters as vectors, so that a filter holds as many in a large table as in a
-#: small one; a block has at least this many code vectors.
+#: There are about 16 filters for each vector, so that a filter holds as many in a large table as in a
+#: small one, and most hold a single one; a block has at least this many code vectors.
 LEAST_CODES = 16
 #: A random vector passes this many filters on average: those whose product with it is high enough ...
 MEAN_FILTERS = 22
 #: ... and at least this many of its nearest ones.
-LEAST_FILTERS = 20
+LEAST_FILTERS = 28
 #: Rows of one filter that are compared with each other at once.
 BLOCK_ROWS = 2_000
 #: Rows that one task compares, over all its filters.
@@ -32,8 +32,8 @@ HELD_SUMS = 1 << 21
 
 
 def codes_for(vectors: int) -> int:
-    """Code vectors of a block that give about one filter for each of ``vectors``."""
-    return max(LEAST_CODES, math.ceil(vectors ** (1 / BLOCKS)))
+    """Code vectors of a block that give about 16 filters for each of ``vectors``."""
+    return max(LEAST_CODES, math.ceil((16 * vectors) ** (1 / BLOCKS)))
 
 
 def filter_codes(dimensions: int, codes: int, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
