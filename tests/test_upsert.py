@@ -1,5 +1,7 @@
 """The upsert rules: rows are (key, listed, unlisted); only key and listed are assigned."""
 
+import datetime as dt
+
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -193,3 +195,31 @@ def test_a_small_stored_batch_is_broadcast_and_a_large_one_is_not(spark, tmp_pat
     batch = spark.read.parquet(path)
     assert stored_within(batch.join(batch.withColumnRenamed("v", "w"), "key", "full"), 1 << 20)
     assert not stored_within(batch, 10)
+
+
+def test_upserts_of_a_large_table_leave_stored_rows_in_place_until_files_are_many(spark, tmp_path, monkeypatch):
+    from tierflow.sinks import tables
+
+    monkeypatch.setattr(tables, "UNSPLIT_BYTES", 2000)  # so that a table of a few kilobytes is large
+    monkeypatch.setattr(tables, "FEW_FILES", 1)
+    path, ddl = str(tmp_path / "facts"), "day date, key string, listed bigint"
+    days = [dt.date(2021, 1, d) for d in range(1, 6)]
+    expected = {(day, key): 0 for day in days for key in ("a", "b")}
+    frame = lambda rows: spark.createDataFrame([(*key, value) for key, value in rows.items()], ddl).coalesce(1)
+    overwrite_partitioned(frame(expected), path, "day", "key")
+    moved = []
+
+    def note_plan(rows):
+        moved.append("rangepartitioning" in rows._jdf.queryExecution().toString())
+        return rows
+
+    for i in range(4):
+        batch = {(day, key): i + 1 for day in days for key in ("a", f"new{i}")}
+        expected |= batch
+        landed = str(tmp_path / f"batch{i}")
+        frame(batch).write.parquet(landed)
+        upsert_table(spark, path, frame(batch).schema, spark.read.parquet(landed), ["day", "key"],
+                     partition_col="day", cluster_by="key", check=note_plan)
+        rows = table_scan(spark, path, frame(batch).schema).collect()
+        assert len(rows) == len(expected) and {(r.day, r.key): r.listed for r in rows} == expected
+    assert not moved[0] and any(moved)
