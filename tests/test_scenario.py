@@ -102,6 +102,24 @@ def test_full_then_daily_run(spark, landed, tmp_path):
     assert len(rows(read_published(spark, lake))) == 7
 
 
+def test_a_small_profile_is_attached_after_facts_are_dealt_out(spark, landed, tmp_path):
+    plans = []
+
+    def look(written):
+        plans.append(written._jdf.queryExecution().optimizedPlan().toString())
+        return written
+
+    lake = Lakehouse(str(tmp_path / "lake"), checks={"wide": look})
+    log = RunLog(spark, lake.logs)
+    bronze_full_load(spark, landed, lake, log)
+    silver_full_build(spark, lake, log)
+    silver_full_build(spark, lake, log, broadcast_max_bytes=0)
+    # A plan lists the last step first.
+    small, large = (plan.index("RepartitionByExpression") - plan.index("Join Inner, (location_key") for plan in plans)
+    assert small > 0 > large
+    assert set(rows(read_wide(spark, lake))) == FULL_BUILD
+
+
 def test_rebuild_after_daily_raw_load_differs_from_merge(spark, landed, tmp_path):
     lake = Lakehouse(str(tmp_path / "lake"))
     log = RunLog(spark, lake.logs)
