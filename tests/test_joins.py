@@ -6,6 +6,7 @@ import datetime as dt
 import pytest
 
 from tierflow.operators import attach_fact, attach_profile, build_profile
+from tierflow.operators.joins import at_reporting_places, denormalize
 
 D = dt.date(2021, 1, 1)
 
@@ -54,3 +55,24 @@ def test_clashing_value_columns_are_rejected(spark):
     a = spark.createDataFrame([(D, "AA", 1)], "date date, location_key string, v bigint")
     with pytest.raises(ValueError):
         attach_fact(a, a, "left")
+
+
+def test_places_without_required_feed_go_before_the_joins(spark):
+    def fact(column, places):
+        return spark.createDataFrame([(D, place, i) for i, place in enumerate(places)], f"date date, location_key string, {column} bigint")
+
+    facts = {
+        "epidemiology": fact("c", ["AA"] * 5 + ["BB", "BB", "CC", None]),
+        "hospitalizations": fact("h", ["AA", "CC", None]),
+        "mobility": fact("m", ["AA", "BB", "BB", None, "DD"] * 4),
+        "vaccinations": fact("v", ["BB", "CC"]),
+    }
+    few = at_reporting_places(facts, broadcast_max_bytes=50)
+    assert {name: df.count() for name, df in few.items()} == {"epidemiology": 8, "hospitalizations": 2, "mobility": 20, "vaccinations": 1}
+    assert "CC" not in {row.location_key for name in few for row in few[name].collect()}
+    too_many = at_reporting_places(facts, broadcast_max_bytes=20)
+    assert too_many["epidemiology"].count() == 9
+
+    profile = spark.createDataFrame([("AA", 1), ("BB", 2), ("CC", 3)], "location_key string, population bigint")
+    whole = _bag(denormalize(facts, profile, "inner"))
+    assert _bag(denormalize(few, profile, "inner")) == whole and sum(whole.values()) == 5 * 4 + 2 * 8
