@@ -18,6 +18,7 @@ from tierflow.plans import (
     read_wide,
     silver_full_build,
 )
+from tierflow.plans import publish
 from tierflow.plans.bronze import read_raw
 from tierflow.plans.publish import read_published
 from tierflow.runlog import RunLog
@@ -120,6 +121,13 @@ def test_a_small_profile_is_attached_after_facts_are_dealt_out(spark, landed, tm
     assert set(rows(read_wide(spark, lake))) == FULL_BUILD
 
 
+def test_a_large_wide_table_is_published_whole(spark, landed, tmp_path, monkeypatch):
+    monkeypatch.setattr(publish, "UNSPLIT_BYTES", 0)  # as for a table too large for one task a month
+    lake = Lakehouse(str(tmp_path / "lake"))
+    full_refresh(spark, landed, lake)
+    assert set(rows(read_published(spark, lake))) == FULL_BUILD
+
+
 def test_rebuild_after_daily_raw_load_differs_from_merge(spark, landed, tmp_path):
     lake = Lakehouse(str(tmp_path / "lake"))
     log = RunLog(spark, lake.logs)

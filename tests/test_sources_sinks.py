@@ -19,7 +19,7 @@ from tierflow.sinks import (
     replace_partitions,
 )
 from tierflow.sinks import tables
-from tierflow.sinks.serving import read_serving
+from tierflow.sinks.serving import month_by_month, read_serving
 from tierflow.sources import log_table, read_csv_feed, table_scan
 from tierflow.specs import EPIDEMIOLOGY
 
@@ -169,6 +169,28 @@ def test_serving_layout_by_month(spark, tmp_path):
         assert keys == sorted(keys)
 
 
+def test_months_of_a_table_stored_by_day_are_written_without_a_shuffle(spark, tmp_path):
+    path, serving = str(tmp_path / "wide"), str(tmp_path / "serving")
+    days = [dt.date(2021, 1, 30), dt.date(2021, 1, 31), dt.date(2021, 2, 1), None]
+    df = spark.createDataFrame([(d, f"P{i:02d}", i) for d in days for i in range(20)], "date date, location_key string, v bigint")
+    overwrite_partitioned(df, path, "date", "location_key")
+    sizes = tables.partition_sizes(spark, path, "date")
+    assert set(sizes) == {"2021-01-30", "2021-01-31", "2021-02-01", None} and min(sizes.values()) > 0
+
+    rows = month_by_month(table_scan(spark, path, df.schema), "date", sizes)
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert overwrite_serving(rows, serving, "date", "location_key", spread=False) == 80
+    assert sorted(map(repr, read_serving(spark, serving, df.schema).collect())) == sorted(map(repr, df.collect()))
+    months = [name for name in os.listdir(serving) if name.startswith("month=")]
+    assert len(months) == 3
+    for month in months:
+        files = [name for name in os.listdir(f"{serving}/{month}") if name.endswith(".parquet")]
+        assert len(files) <= 2
+        for file in files:
+            places = pq.ParquetFile(f"{serving}/{month}/{file}").read(["location_key"])["location_key"].to_pylist()
+            assert places == sorted(places)
+
+
 def test_log_table_reads_nested_files_without_header(spark, tmp_path):
     root = tmp_path / "log"
     (root / "tmp").mkdir(parents=True)
