@@ -5,6 +5,7 @@ date is the day after d2, and NA is a real place code, not a missing value.
 """
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -18,7 +19,7 @@ from tierflow.plans import (
     read_wide,
     silver_full_build,
 )
-from tierflow.plans import publish
+from tierflow.plans import publish, silver
 from tierflow.plans.bronze import read_raw
 from tierflow.plans.publish import read_published
 from tierflow.runlog import RunLog
@@ -121,6 +122,30 @@ def test_a_small_profile_is_attached_after_facts_are_dealt_out(spark, landed, tm
     assert set(rows(read_wide(spark, lake))) == FULL_BUILD
 
 
+def test_large_facts_are_shuffled_once_for_the_wide_table(spark, landed, tmp_path, monkeypatch):
+    plans = []
+
+    def look(written):
+        plans.append(written._jdf.queryExecution().executedPlan().toString())
+        return written
+
+    lake = Lakehouse(str(tmp_path / "lake"), checks={"wide": look})
+    log = RunLog(spark, lake.logs)
+    bronze_full_load(spark, landed, lake, log)
+    monkeypatch.setattr(silver, "UNSPLIT_BYTES", 1000)  # as for days too large for one task
+    threshold, strict = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.requireAllClusterKeysForCoPartition"
+    before = spark.conf.get(threshold), spark.conf.get(strict)
+    spark.conf.set(threshold, "-1")
+    try:
+        silver_full_build(spark, lake, log)
+    finally:
+        spark.conf.set(threshold, before[0])
+    by_day = re.findall(r"Exchange (\w+)\(date#\d+L?, (\w+)#", plans[0])
+    assert by_day == [("hashpartitioning", "_places")] * 4 and "rangepartitioning" not in plans[0]
+    assert spark.conf.get(strict) == before[1]
+    assert set(rows(read_wide(spark, lake))) == FULL_BUILD
+
+
 def test_a_large_wide_table_is_published_whole(spark, landed, tmp_path, monkeypatch):
     monkeypatch.setattr(publish, "UNSPLIT_BYTES", 0)  # as for a table too large for one task a month
     lake = Lakehouse(str(tmp_path / "lake"))
